@@ -20,11 +20,34 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    local = ranged.withColumn("__local_rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = counts.select(
         "__pid",
         (F.sum("__cnt").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
     return (local.join(F.broadcast(offsets), "__pid")
-            .withColumn(name, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__rn")).cast("bigint"))
-            .drop("__pid", "__rn", "__off"))
+            .withColumn(name, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local_rn")).cast("bigint"))
+            .drop("__pid", "__local_rn", "__off"))
+
+
+def running_sum(df: DataFrame, order: Sequence[str], value: str, name: str, by: Sequence[str] = (),
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows up to and including this one in ``order``,
+    separately per ``by`` group.
+
+    Distributed prefix sum: rows are range-partitioned on (group, order), summed locally,
+    and shifted by the totals of the same group in earlier partitions. A large group spans
+    several partitions instead of landing in one task.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    by = list(by)
+    ranged = df.repartitionByRange(n, *by, *order).withColumn("__pid", F.spark_partition_id())
+    frame = Window.partitionBy("__pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__run", F.coalesce(F.sum(value).over(frame), F.lit(0)))
+    totals = local.groupBy("__pid", *by).agg(F.sum(value).alias("__tot"))
+    earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", *by, F.sum("__tot").over(earlier).alias("__off"))
+    return (local.join(offsets, ["__pid", *by])
+            .withColumn(name, F.coalesce(F.col("__off"), F.lit(0)) + F.col("__run"))
+            .drop("__pid", "__run", "__off"))

@@ -59,3 +59,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Reliably checkpoint ``df`` into the shared folder and return the checkpointed frame.
+
+    Later steps that read it several times (scalar subqueries, two-pass imputations) then
+    start from stored rows instead of recomputing the whole upstream plan.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
