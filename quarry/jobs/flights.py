@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.plans.flights import reports, validation
+from quarry.plans.flights import kpis, profiling, reports, star, validation
+from quarry.session import new_work_dir
+from quarry.sources import audit
 from quarry.sources.tables import read_table
 
 
@@ -120,3 +123,94 @@ def top_destinations_by_revenue(spark, data_dir):
 
 def load_quality_summary(spark, data_dir):
     return reports.load_quality_summary(_facts(spark, data_dir))
+
+
+# --- profiles of the raw text -------------------------------------------------------------
+
+def flight_blank_profile(spark, data_dir):
+    return profiling.blank_profile(_raw(spark, data_dir))
+
+
+def flight_cardinality_profile(spark, data_dir):
+    return profiling.cardinality_profile(_raw(spark, data_dir))
+
+
+def flight_format_drift(spark, data_dir):
+    return profiling.format_drift(_raw(spark, data_dir))
+
+
+def flight_date_ambiguity_profile(spark, data_dir):
+    return profiling.date_ambiguity_profile(_raw(spark, data_dir))
+
+
+def flight_timeline_bounds(spark, data_dir):
+    return profiling.timeline_bounds(_raw(spark, data_dir))
+
+
+def flight_spelling_variants(spark, data_dir):
+    return profiling.spelling_variants(_raw(spark, data_dir))
+
+
+# --- dashboard measures ---------------------------------------------------------------------
+
+def kpi_by_slice(spark, data_dir, filters=None):
+    return kpis.kpi_by_slice(_facts(spark, data_dir), filters)
+
+
+def kpi_status_rates(spark, data_dir, filters=None):
+    return kpis.kpi_status_rates(_facts(spark, data_dir), filters)
+
+
+def kpi_target_status(spark, data_dir):
+    return kpis.kpi_target_status(_facts(spark, data_dir))
+
+
+def kpi_date_drilldown(spark, data_dir, filters=None):
+    return kpis.kpi_date_drilldown(_facts(spark, data_dir), filters)
+
+
+# --- the star ------------------------------------------------------------------------------
+
+def flight_calendar_dimension(spark, data_dir):
+    return star.flight_calendar(_facts(spark, data_dir))
+
+
+def flight_dimension_members(spark, data_dir):
+    return star.dimension_members(star.extend_dimensions(spark, _facts(spark, data_dir)))
+
+
+def flight_constraint_checks(spark, data_dir):
+    return star.constraint_violations(_facts(spark, data_dir))
+
+
+def flight_etl_run(spark, data_dir, root: str | None = None):
+    """One audited load of ``flight_bookings`` into a star under ``root`` (a new folder by default)."""
+    return star.FlightStar(spark, root or new_work_dir(spark, "flight-star")).load(_raw(spark, data_dir))
+
+
+def flight_fact_append(spark, data_dir, root: str | None = None):
+    """Append the accepted rows to the fact set under ``root`` and report the load."""
+    fs = star.FlightStar(spark, root or new_work_dir(spark, "flight-facts"))
+    run_id = audit.next_run_id(spark, fs.audit_path)
+    audit.log_event(spark, fs.audit_path, run_id, "STARTED")
+    result = fs.append_facts(_facts(spark, data_dir), run_id)
+    audit.log_event(spark, fs.audit_path, run_id, "SUCCEEDED", {"loaded": result["inserted"]})
+    total = fs.facts().count()
+    return spark.createDataFrame([(result["inserted"], result["skipped"], total)],
+                                 "inserted bigint, skipped bigint, total bigint")
+
+
+def flight_run_audit_summary(spark, data_dir, root: str | None = None):
+    fs = star.FlightStar(spark, root or new_work_dir(spark, "flight-star"))
+    if root is None:
+        fs.load(_raw(spark, data_dir))
+    return audit.audit_summary(fs.audit())
+
+
+def flight_staging_reconcile(spark, data_dir, root: str | None = None):
+    fs = star.FlightStar(spark, root or new_work_dir(spark, "flight-star"))
+    if root is None:
+        fs.load(_raw(spark, data_dir))
+    latest = audit.audit_summary(fs.audit()).first()["latest_run_id"]
+    facts = fs.facts()
+    return star.staging_reconcile(fs.staging(latest), facts, facts.where(F.col("run_id") == latest))
