@@ -39,16 +39,17 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when that is unset (a local session, as in
-    tests) a fresh folder is made and registered as the checkpoint folder.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
+    neither is set (a local session, as in tests) a fresh folder is made and registered as
+    the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 
