@@ -39,20 +39,31 @@ def parse_amount_lenient(c: ColumnOrName, symbol: str = "Q") -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def normalize_uuid(c: ColumnOrName) -> Column:
-    """Lower-case hyphenated UUID from text with optional braces, ``urn:uuid:`` prefix or no
-    hyphens; NULL when it is not 32 hexadecimal digits."""
+def uuid_hex(c: ColumnOrName) -> Column:
+    """Lower-case text without braces, ``urn:``/``uuid:`` prefixes and hyphens; a valid UUID
+    leaves exactly 32 hexadecimal digits."""
     text = F.lower(strip(c))
-    text = F.regexp_replace(text, "urn:|uuid:", "")
-    text = F.regexp_replace(text, r"^\{+|\}+$", "")
-    text = F.regexp_replace(text, "-", "")
+    text = F.replace(F.replace(text, F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
+    return F.replace(F.btrim(text, F.lit("{}")), F.lit("-"), F.lit(""))
+
+
+def uuid_from_hex(hex_col: ColumnOrName) -> Column:
+    """Hyphenated 8-4-4-4-12 form of 32 hexadecimal digits, else NULL. Pass a column that is
+    already computed: the text is referenced several times."""
+    h = _col(hex_col)
     return F.when(
-        text.rlike("^[0-9a-f]{32}$"),
-        F.concat_ws("-", F.substring(text, 1, 8), F.substring(text, 9, 4), F.substring(text, 13, 4),
-                    F.substring(text, 17, 4), F.substring(text, 21, 12)),
+        h.rlike("^[0-9a-f]{32}$"),
+        F.concat(F.substring(h, 1, 8), F.lit("-"), F.substring(h, 9, 4), F.lit("-"), F.substring(h, 13, 4),
+                 F.lit("-"), F.substring(h, 17, 4), F.lit("-"), F.substring(h, 21, 12)),
     )
 
 
+def normalize_uuid(c: ColumnOrName) -> Column:
+    """Lower-case hyphenated UUID from text with optional braces, ``urn:uuid:`` prefix or no
+    hyphens; NULL when it is not 32 hexadecimal digits."""
+    return uuid_from_hex(uuid_hex(c))
+
+
 def parse_date_multi(c: ColumnOrName) -> Column:
     """First reading of ``yyyy-MM-dd``, then ``dd/MM/yyyy``; NULL when neither is a real date."""
     text = blank_to_null(c)

@@ -14,9 +14,15 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters Python's str.strip() removes: ASCII white space, the file/group/record/unit
+# separators, next line, no-break space and the Unicode space separators.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+              "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space of any kind (Spark's ``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: ColumnOrName) -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from quarry.plans.flights import kpis, profiling, reports, star, validation
 from quarry.session import new_work_dir
 from quarry.sources import audit
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_bookings")
+    return spread(read_table(spark, data_dir, "flight_bookings"))
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:

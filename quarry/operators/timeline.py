@@ -2,14 +2,18 @@
 
 A date text such as ``05/06/2024 10:00`` has two readings. Instead of fixing each column on
 its own, every (departure, arrival, booking) combination of readings is scored against the
-row's duration, delay and booking lead, and the best-scoring one is kept. Everything happens
-in array expressions inside one projection, so the repair is a narrow, row-local stage with
-no shuffle.
+row's duration, delay and booking lead, and the best-scoring one is kept.
+
+Each text has at most two readings, so there are at most eight combinations. They are
+written out as plain column expressions (no lambda functions), the best one is the
+``array_min`` of the surviving combinations' score structs, and the whole repair is one
+narrow, row-local projection inside whole-stage code generation, with no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +21,8 @@ from pyspark.sql import functions as F
 from quarry.functions.parse import parse_int
 from quarry.functions.text import ColumnOrName, strip
 
-_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})$"
-_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})\s+([AaPp][Mm])$"
+_SLASH = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{1,2}$"
+_DASH = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\s+[0-9]{1,2}:[0-9]{1,2}\s+[AaPp][Mm]$"
 
 
 @dataclass(frozen=True)
@@ -31,46 +35,67 @@ class TimelineBounds:
     max_lead_days: float = 121.0
 
 
-def _candidate(value: Column, pref: int) -> Column:
-    return F.struct(value.alias("value"), F.lit(pref).alias("pref"))
+def days_in_month(y: Column, m: Column) -> Column:
+    """Days of month ``m`` of year ``y`` (Gregorian), by arithmetic."""
+    leap = ((F.pmod(y, F.lit(4)) == 0) & (F.pmod(y, F.lit(100)) != 0)) | (F.pmod(y, F.lit(400)) == 0)
+    return (F.when(m == 2, F.when(leap, 29).otherwise(28))
+            .when(m.isin(4, 6, 9, 11), 30).otherwise(31))
 
 
-def timestamp_candidates(c: ColumnOrName) -> Column:
-    """All readings of a date text as ``array<struct<value: timestamp_ntz, pref: int>>``.
+def wall_clock(y: Column, m: Column, d: Column, hh: Column, mi: Column) -> Column:
+    """Minutes since 1970-01-01 00:00 of the wall-clock parts, or NULL when they name no real
+    minute. The parts are range-checked by arithmetic, so no invalid date reaches a
+    constructor (a failing ``try_`` call would cost an exception per row), and the result is
+    plain integer arithmetic with no time-zone conversion."""
+    valid = (y.between(1, 9999) & m.between(1, 12) & (d >= 1) & (d <= days_in_month(y, m))
+             & hh.between(0, 23) & mi.between(0, 59))
+    minutes = F.unix_date(F.make_date(y, m, d)).cast("bigint") * 1440 + hh * 60 + mi
+    return F.when(valid, minutes)
 
-    With ``/``: day-first ``dd/MM/yyyy HH:mm`` (preference 0) and month-first (1); equal
-    readings collapse to preference 0. Otherwise with ``-``: month-first 12-hour
-    ``MM-dd-yyyy hh:mm AM`` (0). Blank text, junk and impossible dates give no reading.
-    """
-    text = strip(c)
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
-
-    has_slash = text.contains("/")
-    slash_ok = text.rlike(_SLASH)
-    a, b, y, hh, mm = (part(_SLASH, i) for i in range(1, 6))
-    day_first = F.when(slash_ok, F.try_make_timestamp_ntz(y, b, a, hh, mm, F.lit(0)))
-    month_first = F.when(slash_ok, F.try_make_timestamp_ntz(y, a, b, hh, mm, F.lit(0)))
-    slash_readings = F.when(
-        day_first.eqNullSafe(month_first) & day_first.isNotNull(), F.array(_candidate(day_first, 0))
-    ).otherwise(
-        F.filter(F.array(_candidate(day_first, 0), _candidate(month_first, 1)), lambda x: x["value"].isNotNull())
-    )
 
-    dash_ok = text.rlike(_DASH)
-    m2, d2, y2, h12, mi2 = (part(_DASH, i) for i in range(1, 6))
-    pm = F.upper(F.regexp_extract(text, _DASH, 6)) == "PM"
-    hour24 = F.when((h12 >= 1) & (h12 <= 12), F.pmod(h12, F.lit(12)) + F.when(pm, 12).otherwise(0))
-    dash_value = F.when(dash_ok, F.try_make_timestamp_ntz(y2, m2, d2, hour24, mi2, F.lit(0)))
-    dash_readings = F.filter(F.array(_candidate(dash_value, 0)), lambda x: x["value"].isNotNull())
+def minutes_to_timestamp(minutes: Column) -> Column:
+    """``timestamp_ntz`` of a minute number from ``wall_clock``."""
+    day = F.floor(minutes / 1440)
+    date = F.date_from_unix_date(day.cast("int"))
+    rest = minutes - day * 1440
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), F.floor(rest / 60).cast("int"),
+                                F.pmod(rest, F.lit(60)).cast("int"), F.lit(0))
 
-    empty = F.filter(F.array(_candidate(F.lit(None).cast("timestamp_ntz"), 0)), lambda x: F.lit(False))
-    return F.when(has_slash, slash_readings).when(text.contains("-"), dash_readings).otherwise(empty)
 
+def add_readings(df: DataFrame, text_col: str, prefix: str) -> DataFrame:
+    """Add ``{prefix}0`` (preferred reading) and ``{prefix}1`` (alternative) of a stripped
+    date text column as minute numbers, in narrow projections so every expression stays small.
 
-def _seconds_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("SECOND", start, end).cast("double")
+    With ``/``: day-first ``dd/MM/yyyy HH:mm`` is preferred, month-first is the alternative
+    unless it reads the same instant. Otherwise with ``-``: month-first 12-hour
+    ``MM-dd-yyyy hh:mm AM`` is the only reading. Junk and impossible dates give none.
+    """
+    text = F.col(text_col)
+    kind = (F.when(text.contains("/"), F.when(text.rlike(_SLASH), 1).otherwise(0))
+            .when(text.contains("-") & text.rlike(_DASH), 2).otherwise(0))
+    parts = df.withColumns({f"{prefix}kind": kind, f"{prefix}parts": F.split(text, r"[-/:\s]+")})
+    p = F.col(f"{prefix}parts")
+    ints = parts.withColumns({f"{prefix}p{i}": F.when(F.col(f"{prefix}kind") > 0, F.get(p, i).cast("int"))
+                              for i in range(5)} | {f"{prefix}pm": F.upper(F.get(p, 5)) == "PM"}).drop(f"{prefix}parts")
+    k = F.col(f"{prefix}kind")
+    p0, p1, y, hh, mi = (F.col(f"{prefix}p{i}") for i in range(5))
+    hour12 = F.when(hh.between(1, 12), F.pmod(hh, F.lit(12)) + F.when(F.col(f"{prefix}pm"), 12).otherwise(0))
+    first = F.when(k == 1, wall_clock(y, p1, p0, hh, mi)).when(k == 2, wall_clock(y, p0, p1, hour12, mi))
+    second = F.when(k == 1, wall_clock(y, p0, p1, hh, mi))
+    out = ints.withColumns({f"{prefix}0": first, f"{prefix}1": second})
+    out = out.withColumn(f"{prefix}1", F.when(~F.col(f"{prefix}1").eqNullSafe(F.col(f"{prefix}0")), F.col(f"{prefix}1")))
+    return out.drop(f"{prefix}kind", f"{prefix}pm", *[f"{prefix}p{i}" for i in range(5)])
+
+
+def with_candidates(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Add ``name`` = all readings of a date text as ``array<struct<value, pref>>``."""
+    tmp = f"__rd_{name}_"
+    staged = add_readings(df.withColumn(tmp + "t", strip(col)), tmp + "t", tmp)
+    first, second = minutes_to_timestamp(F.col(tmp + "0")), minutes_to_timestamp(F.col(tmp + "1"))
+    arr = F.array_compact(F.array(
+        F.when(first.isNotNull(), F.struct(first.alias("value"), F.lit(0).alias("pref"))),
+        F.when(second.isNotNull(), F.struct(second.alias("value"), F.lit(1).alias("pref")))))
+    return staged.withColumn(name, arr).drop(tmp + "t", tmp + "0", tmp + "1")
 
 
 def resolve_timeline(df: DataFrame, departure: str, arrival: str, booking: str, duration: str,
@@ -87,64 +112,52 @@ def resolve_timeline(df: DataFrame, departure: str, arrival: str, booking: str,
     surviving combination the times are NULL and the count is 0.
     """
     tmp = "__tl_"
-    staged = df.select(
-        "*",
-        timestamp_candidates(departure).alias(tmp + "dep"),
-        timestamp_candidates(arrival).alias(tmp + "arr"),
-        timestamp_candidates(booking).alias(tmp + "book"),
+    staged = df.select("*", strip(departure).alias(tmp + "tdep"), strip(arrival).alias(tmp + "tarr"),
+                       strip(booking).alias(tmp + "tbook"))
+    for role in ("dep", "arr", "book"):
+        staged = add_readings(staged, tmp + "t" + role, f"{tmp}{role}")
+    roles = [f"{tmp}{r}{i}" for r in ("dep", "arr", "book") for i in (0, 1)]
+    staged = staged.select(
+        *[F.col(c) for c in df.columns], *roles,
         parse_int(duration, "int").alias(tmp + "duration"),
         parse_int(delay, "int").alias(tmp + "delay"),
         F.coalesce(cancelled, F.lit(False)).alias(tmp + "cancelled"),
     )
-    dep, arr, book = F.col(tmp + "dep"), F.col(tmp + "arr"), F.col(tmp + "book")
     planned = F.col(tmp + "duration") + F.col(tmp + "delay")
-
-    def lead_ok(d: Column, b: Column) -> Column:
-        lead = _seconds_between(b["value"], d["value"]) / 86400.0
-        return lead.between(bounds.min_lead_days, bounds.max_lead_days)
-
-    def scored(d: Column, a: Column | None, b: Column) -> Column:
-        if a is None:
-            residual = F.lit(0.0)
-            arr_pref = F.lit(0)
-            arr_value = F.lit(None).cast("timestamp_ntz")
-            keep = lead_ok(d, b)
-        else:
-            residual = _seconds_between(d["value"], a["value"]) / 60.0 - planned
-            arr_pref = a["pref"]
-            arr_value = a["value"]
-            keep = ((a["value"] >= d["value"]) & residual.between(bounds.min_residual, bounds.max_residual)
-                    & lead_ok(d, b))
-        return F.struct(
-            F.abs(residual).alias("abs_residual"),
-            (d["pref"] + arr_pref + b["pref"]).alias("pref_sum"),
-            d["pref"].alias("dep_pref"),
-            b["pref"].alias("book_pref"),
-            arr_pref.alias("arr_pref"),
-            d["value"].alias("departure"),
-            b["value"].alias("booking"),
-            arr_value.alias("arrival"),
-            F.coalesce(keep, F.lit(False)).alias("keep"),
-        )
-
-    flown = F.flatten(F.transform(dep, lambda d: F.flatten(
-        F.transform(arr, lambda a: F.transform(book, lambda b: scored(d, a, b))))))
-    cancelled_combos = F.flatten(F.transform(dep, lambda d: F.transform(book, lambda b: scored(d, None, b))))
-    combos = F.when(F.col(tmp + "cancelled"), cancelled_combos).otherwise(flown)
-    survivors = F.filter(combos, lambda x: x["keep"])
-
-    resolved = staged.withColumn(tmp + "surv", survivors).withColumn(tmp + "best", F.array_min(F.col(tmp + "surv")))
-    best = F.col(tmp + "best")
-    out = resolved.select(
+    is_cancelled = F.col(tmp + "cancelled")
+
+    def slot(role: str, i: int) -> Column:
+        return F.col(f"{tmp}{role}{i}")
+
+    combos = []
+    for i, j, k in product((0, 1), (0, 1), (0, 1)):
+        d, a, b = slot("dep", i), slot("arr", j), slot("book", k)
+        lead_ok = ((d - b) / 1440.0).between(bounds.min_lead_days, bounds.max_lead_days)
+        residual = (a - d - planned).cast("double")
+        flown_ok = (~is_cancelled & (a >= d) & residual.between(bounds.min_residual, bounds.max_residual)
+                    & lead_ok)
+        score = F.struct(
+            F.abs(residual).alias("abs_residual"), F.lit(i + j + k).alias("pref_sum"), F.lit(i).alias("dep_pref"),
+            F.lit(k).alias("book_pref"), F.lit(j).alias("arr_pref"), d.alias("departure"), b.alias("booking"),
+            a.alias("arrival"))
+        combos.append((F.coalesce(flown_ok, F.lit(False)), score))
+    for i, k in product((0, 1), (0, 1)):
+        d, b = slot("dep", i), slot("book", k)
+        lead_ok = ((d - b) / 1440.0).between(bounds.min_lead_days, bounds.max_lead_days)
+        score = F.struct(
+            F.lit(0.0).alias("abs_residual"), F.lit(i + k).alias("pref_sum"), F.lit(i).alias("dep_pref"),
+            F.lit(k).alias("book_pref"), F.lit(0).alias("arr_pref"), d.alias("departure"), b.alias("booking"),
+            F.lit(None).cast("bigint").alias("arrival"))
+        combos.append((F.coalesce(is_cancelled & lead_ok, F.lit(False)), score))
+
+    count = sum((keep.cast("int") for keep, _ in combos[1:]), combos[0][0].cast("int"))
+    best = F.array_min(F.array(*[F.when(keep, score) for keep, score in combos]))
+    resolved = staged.select("*", best.alias(tmp + "best"), count.alias(tmp + "count"))
+    b = F.col(tmp + "best")
+    return resolved.select(
         *[F.col(c) for c in df.columns],
-        best["departure"].alias(prefix + "departure"),
-        best["arrival"].alias(prefix + "arrival"),
-        best["booking"].alias(prefix + "booking"),
-        F.coalesce(F.size(F.col(tmp + "surv")), F.lit(0)).cast("int").alias(prefix + "candidate_count"),
+        minutes_to_timestamp(b["departure"]).alias(prefix + "departure"),
+        minutes_to_timestamp(b["arrival"]).alias(prefix + "arrival"),
+        minutes_to_timestamp(b["booking"]).alias(prefix + "booking"),
+        F.col(tmp + "count").cast("int").alias(prefix + "candidate_count"),
     )
-    return out
-
-
-def reading_count(c: ColumnOrName) -> Column:
-    """Number of distinct readings of a date text (0, 1 or 2)."""
-    return F.size(timestamp_candidates(c))

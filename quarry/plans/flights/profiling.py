@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parse import parse_int
 from quarry.functions.text import is_blank, strip
 from quarry.operators import profiling
-from quarry.operators.timeline import reading_count, timestamp_candidates
+from quarry.operators.timeline import with_candidates
 
 DATE_COLUMNS = ["departure_datetime", "arrival_datetime", "booking_datetime"]
 
@@ -38,12 +38,15 @@ def format_drift(raw: DataFrame) -> DataFrame:
 def date_ambiguity_profile(raw: DataFrame) -> DataFrame:
     """Per date column: blank values, and non-blank values with no, one or several readings."""
     aggs = []
+    staged = raw.select(*DATE_COLUMNS)
     for c in DATE_COLUMNS:
-        n = reading_count(c)
+        staged = with_candidates(staged, c, f"{c}__readings")
+    for c in DATE_COLUMNS:
+        n = F.size(F.col(f"{c}__readings"))
         blank = is_blank(c)
         aggs += [F.count_if(blank).alias(f"{c}__blank"), F.count_if(~blank & (n == 0)).alias(f"{c}__none"),
                  F.count_if(~blank & (n == 1)).alias(f"{c}__one"), F.count_if(~blank & (n >= 2)).alias(f"{c}__several")]
-    counts = raw.agg(*aggs)
+    counts = staged.agg(*aggs)
     pairs = ", ".join(f"'{c}', `{c}__blank`, `{c}__none`, `{c}__one`, `{c}__several`" for c in DATE_COLUMNS)
     return counts.selectExpr(f"stack({len(DATE_COLUMNS)}, {pairs}) as (column_name, blank, none, one, several)")
 
@@ -55,12 +58,11 @@ def timeline_bounds(raw: DataFrame) -> DataFrame:
     cancelled rows need one reading for departure and booking. Leads below 0 are ignored.
     """
     cancelled = F.upper(strip("status")) == "CANCELLED"
-    dep = timestamp_candidates("departure_datetime")
-    arr = timestamp_candidates("arrival_datetime")
-    book = timestamp_candidates("booking_datetime")
     duration, delay = parse_int("duration_min", "int"), parse_int("delay_min", "int")
-    staged = raw.select(cancelled.alias("cancelled"), dep.alias("dep"), arr.alias("arr"), book.alias("book"),
+    staged = raw.select(cancelled.alias("cancelled"), "departure_datetime", "arrival_datetime", "booking_datetime",
                         duration.alias("duration"), delay.alias("delay"))
+    for col, name in [("departure_datetime", "dep"), ("arrival_datetime", "arr"), ("booking_datetime", "book")]:
+        staged = with_candidates(staged, col, name)
     one = lambda c: F.size(F.col(c)) == 1
     flown_ok = ~F.col("cancelled") & one("dep") & one("arr") & one("book") & F.col("duration").isNotNull() \
         & F.col("delay").isNotNull()

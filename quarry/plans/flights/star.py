@@ -27,6 +27,7 @@ from quarry.plans.flights.validation import typed_rows, validate
 from quarry.sources import audit as run_audit
 from quarry.sources.csv import HeaderMismatch
 from quarry.sources.sinks import write_counted
+from quarry.sources.tables import path_exists
 
 DIMENSIONS = {
     "airline": lambda f: f.select(F.col("airline_code").alias("natural_key")),
@@ -101,11 +102,10 @@ class FlightStar:
 
     def _committed(self, name: str, schema: str) -> DataFrame:
         runs = run_audit.committed_runs(run_audit.read_audit(self.spark, self.audit_path))
-        try:
-            df = self.spark.read.parquet(f"{self.root}/{name}")
-        except Exception:
+        path = f"{self.root}/{name}"
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema + ", run_id bigint")
-        return df.join(runs, "run_id", "left_semi")
+        return self.spark.read.parquet(path).join(runs, "run_id", "left_semi")
 
     def _visible(self, name: str, run_id: int) -> DataFrame:
         """Rows of committed runs plus those written by the running ``run_id``."""

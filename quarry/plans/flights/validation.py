@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.parse import parse_int, parse_money, normalize_uuid
-from quarry.functions.text import is_blank, lookup, normalize_code, strip
+from quarry.functions.parse import parse_int, parse_money, uuid_from_hex, uuid_hex
+from quarry.functions.text import lookup, normalize_code, strip
 from quarry.operators.timeline import TimelineBounds, resolve_timeline
 from quarry.plans.flights.catalog import AIRLINES, GENDERS, RULES, STATUSES, UNKNOWN_CHANNEL
 
@@ -37,82 +37,85 @@ def _id_key() -> Column:
 
 
 def validate(raw: DataFrame, bounds: TimelineBounds = TimelineBounds()) -> DataFrame:
-    """Raw rows with the repaired timeline, typed values, ``failed_rules`` and ``accepted``."""
+    """Raw rows with the repaired timeline, typed values, ``failed_rules`` and ``accepted``.
+
+    The work is staged in projections (stripped text, then parsed values, then rules) so
+    every expression reads already computed columns and no text is normalised twice.
+    """
     timed = repair_timeline(raw, bounds).withColumn("_id_key", _id_key())
 
     repeated = (timed.groupBy("_id_key").count().where(F.col("count") > 1)
                 .select("_id_key", F.lit(True).alias("_repeated")))
     timed = timed.join(repeated, "_id_key", "left")
 
-    record_id = parse_int("record_id")
-    code = normalize_code("airline_code")
-    catalogue_name = lookup(code, AIRLINES)
-    flight_number = F.upper(strip("flight_number"))
-    origin = F.upper(strip("origin_airport"))
-    destination = F.upper(strip("destination_airport"))
-    status = _status()
-    duration = parse_int("duration_min", "int")
-    delay = parse_int("delay_min", "int")
-    passenger = normalize_uuid("passenger_id")
-    gender = lookup(F.lower(strip("passenger_gender")), GENDERS)
-    age = parse_int("passenger_age", "int")
-    nationality = F.nullif(F.upper(strip("passenger_nationality")), F.lit(""))
-    payment = F.upper(strip("payment_method"))
-    price = parse_money("ticket_price")
-    usd = parse_money("ticket_price_usd_est")
-    currency = F.upper(strip("currency"))
-    bags_total = parse_int("bags_total", "int")
-    bags_checked = parse_int("bags_checked", "int")
-
+    s = {c: f"s_{c}" for c in raw.columns}
+    stripped = timed.select("*", *[strip(c).alias(s[c]) for c in raw.columns])
+    S = lambda c: F.col(s[c])
+    code = F.nullif(F.upper(S("airline_code")), F.lit(""))
+    parsed = stripped.select(
+        "*",
+        parse_int(S("record_id")).alias("v_record_id"),
+        code.alias("v_airline_code"),
+        F.upper(S("flight_number")).alias("v_flight_number"),
+        F.upper(S("origin_airport")).alias("v_origin"),
+        F.upper(S("destination_airport")).alias("v_destination"),
+        F.upper(S("status")).alias("v_status"),
+        parse_int(S("duration_min"), "int").alias("v_duration_min"),
+        parse_int(S("delay_min"), "int").alias("v_delay_min"),
+        uuid_hex(S("passenger_id")).alias("_uuid_hex"),
+        lookup(F.lower(S("passenger_gender")), GENDERS).alias("v_passenger_gender"),
+        parse_int(S("passenger_age"), "int").alias("v_passenger_age"),
+        F.nullif(F.upper(S("passenger_nationality")), F.lit("")).alias("v_passenger_nationality"),
+        F.upper(S("payment_method")).alias("v_payment_method"),
+        parse_money(S("ticket_price")).alias("v_ticket_price"),
+        F.upper(S("currency")).alias("v_currency"),
+        parse_money(S("ticket_price_usd_est")).alias("v_ticket_price_usd_est"),
+        parse_int(S("bags_total"), "int").alias("v_bags_total"),
+        parse_int(S("bags_checked"), "int").alias("v_bags_checked"),
+    ).withColumns({
+        "v_airline_name": lookup(F.col("v_airline_code"), AIRLINES),
+        "v_passenger_id": uuid_from_hex(F.col("_uuid_hex")),
+    })
+
+    c = F.col
+    status, duration, delay = c("v_status"), c("v_duration_min"), c("v_delay_min")
+    origin, destination = c("v_origin"), c("v_destination")
     cancelled = status == "CANCELLED"
     checks = {
-        "record_id": record_id > 0,
-        "airline": catalogue_name.isNotNull()
-        & (F.lower(strip("airline_name")) == F.lower(catalogue_name))
-        & flight_number.startswith(code),
+        "record_id": c("v_record_id") > 0,
+        "airline": c("v_airline_name").isNotNull()
+        & (F.lower(S("airline_name")) == F.lower(c("v_airline_name")))
+        & c("v_flight_number").startswith(c("v_airline_code")),
         "airports": (F.length(origin) == 3) & (F.length(destination) == 3) & (origin != destination),
-        "status_timeline": status.isin(*STATUSES) & (F.col("t_candidate_count") > 0),
-        "duration_delay": F.when(cancelled, is_blank("duration_min") & is_blank("delay_min")).otherwise(
+        "status_timeline": status.isin(*STATUSES) & (c("t_candidate_count") > 0),
+        "duration_delay": F.when(cancelled, (S("duration_min") == "") & (S("delay_min") == "")).otherwise(
             (duration > 0) & (delay >= 0) & F.when(status == "DELAYED", delay > 0).otherwise(delay == 0)),
-        "passenger": passenger.isNotNull() & gender.isNotNull()
-        & (is_blank("passenger_age") | age.between(0, 120))
-        & (nationality.isNull() | (F.length(nationality) == 2)),
-        "payment_price": (payment != "") & (price >= 0) & (usd >= 0) & (F.length(currency) == 3),
-        "bags": (bags_total >= 0) & (bags_checked >= 0) & (bags_checked <= bags_total),
-        "repeated_id": F.col("_repeated").isNull(),
+        "passenger": c("v_passenger_id").isNotNull() & c("v_passenger_gender").isNotNull()
+        & ((S("passenger_age") == "") | c("v_passenger_age").between(0, 120))
+        & (c("v_passenger_nationality").isNull() | (F.length(c("v_passenger_nationality")) == 2)),
+        "payment_price": (c("v_payment_method") != "") & (c("v_ticket_price") >= 0)
+        & (c("v_ticket_price_usd_est") >= 0) & (F.length(c("v_currency")) == 3),
+        "bags": (c("v_bags_total") >= 0) & (c("v_bags_checked") >= 0) & (c("v_bags_checked") <= c("v_bags_total")),
+        "repeated_id": c("_repeated").isNull(),
     }
     failed = F.array_compact(F.array(*[F.when(~_ok(checks[name]), F.lit(name)) for name in RULES]))
 
-    return timed.select(
-        *[F.col(c) for c in raw.columns],
+    return parsed.select(
+        *[F.col(col) for col in raw.columns],
         failed.alias("failed_rules"),
-        record_id.alias("v_record_id"),
-        code.alias("v_airline_code"),
-        catalogue_name.alias("v_airline_name"),
-        flight_number.alias("v_flight_number"),
-        origin.alias("v_origin"),
-        destination.alias("v_destination"),
+        "v_record_id", "v_airline_code", "v_airline_name", "v_flight_number", "v_origin", "v_destination",
         F.col("t_departure").alias("v_departure"),
         F.col("t_arrival").alias("v_arrival"),
         F.col("t_booking").alias("v_booking"),
         F.col("t_candidate_count").alias("v_candidate_count"),
-        duration.alias("v_duration_min"),
-        status.alias("v_status"),
-        delay.alias("v_delay_min"),
-        strip("aircraft_type").alias("v_aircraft_type"),
-        F.upper(strip("cabin_class")).alias("v_cabin_class"),
-        F.nullif(F.upper(strip("seat")), F.lit("")).alias("v_seat"),
-        passenger.alias("v_passenger_id"),
-        gender.alias("v_passenger_gender"),
-        age.alias("v_passenger_age"),
-        nationality.alias("v_passenger_nationality"),
-        normalize_code("sales_channel", UNKNOWN_CHANNEL).alias("v_sales_channel"),
-        payment.alias("v_payment_method"),
-        price.alias("v_ticket_price"),
-        currency.alias("v_currency"),
-        usd.alias("v_ticket_price_usd_est"),
-        bags_total.alias("v_bags_total"),
-        bags_checked.alias("v_bags_checked"),
+        "v_duration_min", "v_status", "v_delay_min",
+        S("aircraft_type").alias("v_aircraft_type"),
+        F.upper(S("cabin_class")).alias("v_cabin_class"),
+        F.nullif(F.upper(S("seat")), F.lit("")).alias("v_seat"),
+        "v_passenger_id", "v_passenger_gender", "v_passenger_age", "v_passenger_nationality",
+        normalize_code(S("sales_channel"), UNKNOWN_CHANNEL).alias("v_sales_channel"),
+        "v_payment_method", "v_ticket_price", "v_currency", "v_ticket_price_usd_est", "v_bags_total",
+        "v_bags_checked",
     ).withColumn("accepted", F.size("failed_rules") == 0)
 
 

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import path_exists
+
 AUDIT_SCHEMA = ("run_id bigint, event string, at timestamp_ntz, extracted bigint, transformed bigint, "
                 "loaded bigint, rejected bigint, phase string, error_type string, error_detail string")
 DETAIL_LIMIT = 1900
@@ -17,10 +19,9 @@ def _now() -> dt.datetime:
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
-    try:
+    if path_exists(spark, path):
         return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
+    return spark.createDataFrame([], AUDIT_SCHEMA)
 
 
 def next_run_id(spark: SparkSession, path: str) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.lineage import new_load_id
+from quarry.sources.tables import path_exists
 
 LOG = "_load_log"
 
@@ -67,10 +68,9 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
 
 
 def latest_load_id(spark: SparkSession, root: str) -> str | None:
-    try:
-        log = spark.read.parquet(f"{root}/{LOG}")
-    except Exception:
+    if not path_exists(spark, f"{root}/{LOG}"):
         return None
+    log = spark.read.parquet(f"{root}/{LOG}")
     row = log.agg(F.max_by("load_id", "loaded_at").alias("id")).first()
     return row["id"] if row else None
 
