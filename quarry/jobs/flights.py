@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.flights import kpis, profiling, reports, star, validation
-from quarry.session import new_work_dir
+from quarry.session import cut_lineage, new_work_dir
 from quarry.sources import audit
 from quarry.sources.tables import read_table, spread
 
@@ -176,7 +176,7 @@ def flight_calendar_dimension(spark, data_dir):
 
 
 def flight_dimension_members(spark, data_dir):
-    return star.dimension_members(star.extend_dimensions(spark, _facts(spark, data_dir)))
+    return star.extend_dimensions(spark, cut_lineage(_facts(spark, data_dir), "accepted-flights"))
 
 
 def flight_constraint_checks(spark, data_dir):
@@ -193,7 +193,7 @@ def flight_fact_append(spark, data_dir, root: str | None = None):
     fs = star.FlightStar(spark, root or new_work_dir(spark, "flight-facts"))
     run_id = audit.next_run_id(spark, fs.audit_path)
     audit.log_event(spark, fs.audit_path, run_id, "STARTED")
-    result = fs.append_facts(_facts(spark, data_dir), run_id)
+    result = fs.append_facts(cut_lineage(_facts(spark, data_dir), "accepted-flights"), run_id)
     audit.log_event(spark, fs.audit_path, run_id, "SUCCEEDED", {"loaded": result["inserted"]})
     total = fs.facts().count()
     return spark.createDataFrame([(result["inserted"], result["skipped"], total)],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import calendar as cal
-from quarry.operators.keys import number_rows
+from quarry.operators.keys import number_rows, running_sum
 
 
 def calendar_observed(dates: DataFrame, date_col: str = "date") -> DataFrame:
@@ -75,6 +75,28 @@ def extend_dimension(existing: DataFrame, batch_keys: DataFrame, natural_key: st
     return current.unionByName(numbered)
 
 
+def extend_dimensions(existing: DataFrame, batch_keys: DataFrame, dimension: str = "dimension",
+                      natural_key: str = "natural_key", surrogate_key: str = "surrogate_key") -> DataFrame:
+    """``extend_dimension`` for many dimensions at once, on long tables of
+    (dimension, natural key[, surrogate key]); returns only the new members.
+
+    All dimensions are numbered in one pass: a distributed prefix sum per dimension ranks the
+    new keys, and each dimension's current maximum (one row per dimension) is added.
+    """
+    norm = F.lower(F.trim(F.col(natural_key)))
+    known = existing.select(dimension, norm.alias("__nk"))
+    new = (batch_keys.select(dimension, F.trim(F.col(natural_key)).alias(natural_key))
+           .where(F.col(natural_key).isNotNull() & (F.col(natural_key) != ""))
+           .withColumn("__nk", F.lower(F.col(natural_key)))
+           .groupBy(dimension, "__nk").agg(F.min(natural_key).alias(natural_key))
+           .join(known, [dimension, "__nk"], "left_anti"))
+    ranked = running_sum(new.withColumn("__one", F.lit(1)), ["__nk"], "__one", "__rank", by=[dimension])
+    offsets = existing.groupBy(dimension).agg(F.max(surrogate_key).alias("__off"))
+    return ranked.join(offsets, dimension, "left").select(
+        dimension, natural_key,
+        (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__rank")).cast("bigint").alias(surrogate_key))
+
+
 def append_new_facts(existing_ids: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``batch`` into rows whose ``key`` is new and rows already loaded (anti / semi join)."""
     ids = existing_ids.select(key).distinct()

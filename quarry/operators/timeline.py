@@ -62,40 +62,59 @@ def minutes_to_timestamp(minutes: Column) -> Column:
                                 F.pmod(rest, F.lit(60)).cast("int"), F.lit(0))
 
 
-def add_readings(df: DataFrame, text_col: str, prefix: str) -> DataFrame:
-    """Add ``{prefix}0`` (preferred reading) and ``{prefix}1`` (alternative) of a stripped
-    date text column as minute numbers, in narrow projections so every expression stays small.
+def add_readings(df: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """For each ``prefix -> stripped text column``, add ``{prefix}0`` (preferred reading) and
+    ``{prefix}1`` (alternative) as minute numbers.
 
     With ``/``: day-first ``dd/MM/yyyy HH:mm`` is preferred, month-first is the alternative
-    unless it reads the same instant. Otherwise with ``-``: month-first 12-hour
+    unless it reads the same minute. Otherwise with ``-``: month-first 12-hour
     ``MM-dd-yyyy hh:mm AM`` is the only reading. Junk and impossible dates give none.
+    All texts share three narrow projections, so each expression reads computed columns.
     """
-    text = F.col(text_col)
-    kind = (F.when(text.contains("/"), F.when(text.rlike(_SLASH), 1).otherwise(0))
-            .when(text.contains("-") & text.rlike(_DASH), 2).otherwise(0))
-    parts = df.withColumns({f"{prefix}kind": kind, f"{prefix}parts": F.split(text, r"[-/:\s]+")})
-    p = F.col(f"{prefix}parts")
-    ints = parts.withColumns({f"{prefix}p{i}": F.when(F.col(f"{prefix}kind") > 0, F.get(p, i).cast("int"))
-                              for i in range(5)} | {f"{prefix}pm": F.upper(F.get(p, 5)) == "PM"}).drop(f"{prefix}parts")
-    k = F.col(f"{prefix}kind")
-    p0, p1, y, hh, mi = (F.col(f"{prefix}p{i}") for i in range(5))
-    hour12 = F.when(hh.between(1, 12), F.pmod(hh, F.lit(12)) + F.when(F.col(f"{prefix}pm"), 12).otherwise(0))
-    first = F.when(k == 1, wall_clock(y, p1, p0, hh, mi)).when(k == 2, wall_clock(y, p0, p1, hour12, mi))
-    second = F.when(k == 1, wall_clock(y, p0, p1, hh, mi))
-    out = ints.withColumns({f"{prefix}0": first, f"{prefix}1": second})
-    out = out.withColumn(f"{prefix}1", F.when(~F.col(f"{prefix}1").eqNullSafe(F.col(f"{prefix}0")), F.col(f"{prefix}1")))
-    return out.drop(f"{prefix}kind", f"{prefix}pm", *[f"{prefix}p{i}" for i in range(5)])
-
-
-def with_candidates(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Add ``name`` = all readings of a date text as ``array<struct<value, pref>>``."""
-    tmp = f"__rd_{name}_"
-    staged = add_readings(df.withColumn(tmp + "t", strip(col)), tmp + "t", tmp)
-    first, second = minutes_to_timestamp(F.col(tmp + "0")), minutes_to_timestamp(F.col(tmp + "1"))
-    arr = F.array_compact(F.array(
-        F.when(first.isNotNull(), F.struct(first.alias("value"), F.lit(0).alias("pref"))),
-        F.when(second.isNotNull(), F.struct(second.alias("value"), F.lit(1).alias("pref")))))
-    return staged.withColumn(name, arr).drop(tmp + "t", tmp + "0", tmp + "1")
+    split_cols = {}
+    for prefix, col in texts.items():
+        text = F.col(col)
+        split_cols[f"{prefix}kind"] = (F.when(text.contains("/"), F.when(text.rlike(_SLASH), 1).otherwise(0))
+                                       .when(text.contains("-") & text.rlike(_DASH), 2).otherwise(0))
+        split_cols[f"{prefix}parts"] = F.split(text, r"[-/:\s]+")
+    parts = df.withColumns(split_cols)
+    int_cols = {}
+    for prefix in texts:
+        p, k = F.col(f"{prefix}parts"), F.col(f"{prefix}kind")
+        for i in range(5):
+            int_cols[f"{prefix}p{i}"] = F.when(k > 0, F.get(p, i).cast("int"))
+        int_cols[f"{prefix}pm"] = F.upper(F.get(p, 5)) == "PM"
+    ints = parts.withColumns(int_cols)
+    reading_cols = {}
+    for prefix in texts:
+        k = F.col(f"{prefix}kind")
+        p0, p1, y, hh, mi = (F.col(f"{prefix}p{i}") for i in range(5))
+        hour12 = F.when(hh.between(1, 12), F.pmod(hh, F.lit(12)) + F.when(F.col(f"{prefix}pm"), 12).otherwise(0))
+        reading_cols[f"{prefix}0"] = F.when(k == 1, wall_clock(y, p1, p0, hh, mi)).when(
+            k == 2, wall_clock(y, p0, p1, hour12, mi))
+        reading_cols[f"{prefix}alt"] = F.when(k == 1, wall_clock(y, p0, p1, hh, mi))
+    read = ints.withColumns(reading_cols)
+    final = {f"{prefix}1": F.when(~F.col(f"{prefix}alt").eqNullSafe(F.col(f"{prefix}0")), F.col(f"{prefix}alt"))
+             for prefix in texts}
+    helper = [f"{prefix}{x}" for prefix in texts for x in ("kind", "parts", "pm", "alt", "p0", "p1", "p2", "p3", "p4")]
+    return read.withColumns(final).drop(*helper)
+
+
+def with_candidates(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """For each ``date text column -> name``, add ``name`` = its readings as
+    ``array<struct<value: timestamp_ntz, pref: int>>``."""
+    texts = {f"__rd_{name}_": f"__rd_{name}_t" for name in cols.values()}
+    staged = df.withColumns({f"__rd_{name}_t": strip(col) for col, name in cols.items()})
+    staged = add_readings(staged, texts)
+    out = {}
+    for name in cols.values():
+        tmp = f"__rd_{name}_"
+        first, second = minutes_to_timestamp(F.col(tmp + "0")), minutes_to_timestamp(F.col(tmp + "1"))
+        out[name] = F.array_compact(F.array(
+            F.when(first.isNotNull(), F.struct(first.alias("value"), F.lit(0).alias("pref"))),
+            F.when(second.isNotNull(), F.struct(second.alias("value"), F.lit(1).alias("pref")))))
+    drop = [f"__rd_{name}_{x}" for name in cols.values() for x in ("t", "0", "1")]
+    return staged.withColumns(out).drop(*drop)
 
 
 def resolve_timeline(df: DataFrame, departure: str, arrival: str, booking: str, duration: str,
@@ -114,8 +133,7 @@ def resolve_timeline(df: DataFrame, departure: str, arrival: str, booking: str,
     tmp = "__tl_"
     staged = df.select("*", strip(departure).alias(tmp + "tdep"), strip(arrival).alias(tmp + "tarr"),
                        strip(booking).alias(tmp + "tbook"))
-    for role in ("dep", "arr", "book"):
-        staged = add_readings(staged, tmp + "t" + role, f"{tmp}{role}")
+    staged = add_readings(staged, {f"{tmp}{role}": tmp + "t" + role for role in ("dep", "arr", "book")})
     roles = [f"{tmp}{r}{i}" for r in ("dep", "arr", "book") for i in (0, 1)]
     staged = staged.select(
         *[F.col(c) for c in df.columns], *roles,

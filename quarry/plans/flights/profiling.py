@@ -38,9 +38,7 @@ def format_drift(raw: DataFrame) -> DataFrame:
 def date_ambiguity_profile(raw: DataFrame) -> DataFrame:
     """Per date column: blank values, and non-blank values with no, one or several readings."""
     aggs = []
-    staged = raw.select(*DATE_COLUMNS)
-    for c in DATE_COLUMNS:
-        staged = with_candidates(staged, c, f"{c}__readings")
+    staged = with_candidates(raw.select(*DATE_COLUMNS), {c: f"{c}__readings" for c in DATE_COLUMNS})
     for c in DATE_COLUMNS:
         n = F.size(F.col(f"{c}__readings"))
         blank = is_blank(c)
@@ -61,8 +59,8 @@ def timeline_bounds(raw: DataFrame) -> DataFrame:
     duration, delay = parse_int("duration_min", "int"), parse_int("delay_min", "int")
     staged = raw.select(cancelled.alias("cancelled"), "departure_datetime", "arrival_datetime", "booking_datetime",
                         duration.alias("duration"), delay.alias("delay"))
-    for col, name in [("departure_datetime", "dep"), ("arrival_datetime", "arr"), ("booking_datetime", "book")]:
-        staged = with_candidates(staged, col, name)
+    staged = with_candidates(staged, {"departure_datetime": "dep", "arrival_datetime": "arr",
+                                      "booking_datetime": "book"})
     one = lambda c: F.size(F.col(c)) == 1
     flown_ok = ~F.col("cancelled") & one("dep") & one("arr") & one("book") & F.col("duration").isNotNull() \
         & F.col("delay").isNotNull()

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.checks import check_constraints
-from quarry.operators.dimensional import append_new_facts, calendar_observed, extend_dimension
+from quarry.operators.dimensional import append_new_facts, calendar_observed
+from quarry.operators.dimensional import extend_dimensions as extend_dimensions_long
 from quarry.plans.flights.catalog import RAW_COLUMNS, UNKNOWN_CHANNEL
 from quarry.plans.flights.validation import typed_rows, validate
 from quarry.sources import audit as run_audit
@@ -46,28 +47,24 @@ def flight_calendar(facts: DataFrame) -> DataFrame:
     return calendar_observed(dates)
 
 
-def extend_dimensions(spark: SparkSession, facts: DataFrame, existing: Mapping[str, DataFrame] | None = None
-                      ) -> dict[str, DataFrame]:
-    """Every dimension after adding the batch's unseen natural keys. The channel dimension
-    always holds the unknown member, added before any batch member."""
-    out = {}
-    for name, keys_of in DIMENSIONS.items():
-        current = (existing or {}).get(name)
-        if current is None:
-            current = spark.createDataFrame([], DIM_SCHEMA)
-        if name == "channel":
-            seed = spark.createDataFrame([(UNKNOWN_CHANNEL,)], "natural_key string")
-            current = extend_dimension(current, seed)
-        out[name] = extend_dimension(current, keys_of(facts))
+def batch_members(spark: SparkSession, facts: DataFrame) -> DataFrame:
+    """Natural keys of a batch as (dimension, natural_key), plus the unknown channel."""
+    seed = spark.createDataFrame([("channel", UNKNOWN_CHANNEL)], "dimension string, natural_key string")
+    parts = [keys_of(facts).select(F.lit(name).alias("dimension"), "natural_key")
+             for name, keys_of in DIMENSIONS.items()]
+    out = seed
+    for p in parts:
+        out = out.unionByName(p)
     return out
 
 
-def dimension_members(dims: Mapping[str, DataFrame]) -> DataFrame:
-    out = None
-    for name, dim in dims.items():
-        part = dim.select(F.lit(name).alias("dimension"), "natural_key", "surrogate_key")
-        out = part if out is None else out.unionByName(part)
-    return out
+def extend_dimensions(spark: SparkSession, facts: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """All members as (dimension, natural_key, surrogate_key) after adding the batch's unseen
+    natural keys; existing members keep their keys and the channel dimension always holds
+    the unknown member."""
+    if existing is None:
+        existing = spark.createDataFrame([], "dimension string, " + DIM_SCHEMA)
+    return existing.unionByName(extend_dimensions_long(existing, batch_members(spark, facts)))
 
 
 def constraint_rules() -> dict[str, Column]:
@@ -116,8 +113,13 @@ class FlightStar:
     def facts(self) -> DataFrame:
         return self._committed("facts", "record_id bigint")
 
+    def dimensions(self) -> DataFrame:
+        """All committed members as (dimension, natural_key, surrogate_key)."""
+        return self._committed("dims", "dimension string, " + DIM_SCHEMA).select(
+            "dimension", "natural_key", "surrogate_key")
+
     def dimension(self, name: str) -> DataFrame:
-        return self._committed(f"dims/{name}", DIM_SCHEMA).select("natural_key", "surrogate_key")
+        return self.dimensions().where(F.col("dimension") == name).select("natural_key", "surrogate_key")
 
     def staging(self, run_id: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/staging").where(F.col("run_id") == run_id)
@@ -149,29 +151,27 @@ class FlightStar:
                 "run_id", F.lit(run_id).cast("bigint")), f"{self.root}/staging", "append", ["run_id"])
             phase = "validation"
             staged = self.staging(run_id).drop("run_id")
-            validated = validate(staged)
+            # validate once; every later step of the run reads the stored result
+            validated_path = f"{self.root}/validated/run_id={run_id}"
+            write_counted(validate(staged), validated_path)
+            validated = spark.read.parquet(validated_path)
             counters["rejected"] = write_counted(
                 validated.where(~F.col("accepted")).select(*RAW_COLUMNS, "failed_rules").withColumn(
                     "run_id", F.lit(run_id).cast("bigint")), f"{self.root}/quarantine", "append", ["run_id"])
             accepted = typed_rows(validated).where("accepted").drop("failed_rules", "accepted")
             phase = "dimensions"
-            dims = extend_dimensions(spark, accepted, {n: self.dimension(n) for n in DIMENSIONS})
-            for name, dim in dims.items():
-                new = dim.join(self.dimension(name).select("natural_key"), "natural_key", "left_anti")
-                write_counted(new.withColumn("run_id", F.lit(run_id).cast("bigint")), f"{self.root}/dims/{name}",
-                              "append", ["run_id"])
+            existing = self.dimensions()
+            new = extend_dimensions_long(existing, batch_members(spark, accepted))
+            write_counted(new.withColumn("run_id", F.lit(run_id).cast("bigint")), f"{self.root}/dims", "append",
+                          ["run_id"])
             phase = "facts"
+            members = self._visible("dims", run_id)
             keyed = accepted
             for name, col in [("airline", "airline_code"), ("status", "status"), ("channel", "sales_channel"),
-                              ("passenger", "passenger_id")]:
-                d = self._visible(f"dims/{name}", run_id).select(
-                    F.col("natural_key").alias(col), F.col("surrogate_key").alias(f"{name}_key"))
+                              ("passenger", "passenger_id"), ("airport", "origin"), ("airport", "destination")]:
+                d = members.where(F.col("dimension") == name).select(
+                    F.col("natural_key").alias(col), F.col("surrogate_key").alias(f"{col}_key"))
                 keyed = keyed.join(d, col, "left")
-            airports = self._visible("dims/airport", run_id).select("natural_key", "surrogate_key")
-            keyed = keyed.join(airports.select(F.col("natural_key").alias("origin"),
-                                               F.col("surrogate_key").alias("origin_key")), "origin", "left")
-            keyed = keyed.join(airports.select(F.col("natural_key").alias("destination"),
-                                               F.col("surrogate_key").alias("destination_key")), "destination", "left")
             result = self.append_facts(keyed, run_id)
             counters["transformed"] = counters["extracted"] - counters["rejected"]
             counters["loaded"] = result["inserted"]

@@ -111,8 +111,14 @@ def warning_tests(st: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def run_tests(tests: dict[str, DataFrame]) -> dict[str, int]:
-    """Offending-row count per test."""
-    return {name: df.count() for name, df in tests.items()}
+    """Offending-row count per test, all tests evaluated in one job."""
+    if not tests:
+        return {}
+    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("test"), "n") for name, df in tests.items()]
+    merged = counts[0]
+    for part in counts[1:]:
+        merged = merged.unionByName(part)
+    return {row["test"]: int(row["n"]) for row in merged.collect()}
 
 
 def test_report(spark: SparkSession, blocking: dict[str, int], warnings: dict[str, int]) -> DataFrame:

@@ -62,11 +62,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def cut_lineage(df):
-    """Reliably checkpoint ``df`` into the shared folder and return the checkpointed frame.
+def cut_lineage(df, label: str = "stage"):
+    """Write ``df`` as Parquet into a new folder under the shared root and return the stored
+    table.
 
-    Later steps that read it several times (scalar subqueries, two-pass imputations) then
-    start from stored rows instead of recomputing the whole upstream plan.
+    Later steps that read it several times (scalar subqueries, multi-pass numbering, two-pass
+    imputations) then start from stored rows instead of recomputing the upstream plan, and a
+    lost executor never forces that plan to be recomputed.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

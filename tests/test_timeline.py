@@ -42,5 +42,5 @@ def test_edge_cases(spark):
 def test_candidates(spark):
     df = spark.createDataFrame([("3/4/2024 9:05",), ("12-31-2024 12:30 PM",), ("31/02/2024 10:00",),
                                 ("junk",), ("",), (None,), ("07/07/2024 10:00",)], ["t"])
-    got = [len(r["c"]) for r in with_candidates(df, "t", "c").collect()]
+    got = [len(r["c"]) for r in with_candidates(df, {"t": "c"}).collect()]
     assert got == [2, 1, 0, 0, 0, 0, 1]
