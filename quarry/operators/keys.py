@@ -1,27 +1,71 @@
-"""Distributed row numbering.
+"""Distributed row numbering and prefix sums.
 
-A ``row_number()`` over a window with no partition moves every row into one task. Here the
-rows are range-partitioned on the order, numbered inside each partition, and shifted by the
-row count of all earlier partitions; only the per-partition counts (one row per partition)
-meet in one place.
+A ``row_number()`` or running sum over a window with no partition moves every row into one
+task. Here the rows are split into ordered buckets, numbered (or summed) inside each bucket,
+and shifted by the totals of all earlier buckets; only the per-bucket totals (one row per
+bucket and group) meet in one place.
+
+The bucket of a row is a pure function of its sort key: bucket bounds are taken once from
+Spark's own range partitioning of the key columns and then applied as a binary search over
+literal bounds. Both the per-bucket totals and the rows they are joined back to therefore
+agree on every bucket, however often either side is recomputed (a range exchange samples
+its input anew on every evaluation, so two range exchanges of the same rows can disagree).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+
+
+def _key_bounds(df: DataFrame, keys: Sequence[str], n: int) -> list:
+    """Lowest key of every range partition but the first, in ascending order (at most n - 1)."""
+    key = F.struct(*keys).alias("__key")
+    firsts = (df.select(key).repartitionByRange(n, "__key")
+              .groupBy(F.spark_partition_id().alias("__p")).agg(F.min("__key").alias("__lo"))
+              .orderBy("__p").collect())
+    bounds = []
+    for row in firsts[1:]:
+        if not bounds or tuple(row[1]) != tuple(bounds[-1]):
+            bounds.append(row[1])
+    return bounds
+
+
+def _bucket(df: DataFrame, keys: Sequence[str], bounds: list) -> Column:
+    """Index of the bucket holding each row: the number of bounds at or below its key."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = F.struct(*keys)
+
+    def literal(bound) -> Column:
+        return F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, bound)])
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key >= literal(bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
+
+    return search(0, len(bounds))
+
+
+def _bucketed(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    n = _partitions(df, partitions)
+    bounds = _key_bounds(df, keys, n)
+    return df.withColumn("__pid", _bucket(df, keys, bounds)).repartitionByRange(len(bounds) + 1, "__pid")
+
+
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``name`` that follows ``order`` exactly (ties must be broken by ``order``)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn("__local_rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
-    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
+    bucketed = _bucketed(df, order, partitions)
+    local = bucketed.withColumn("__local_rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    counts = bucketed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = counts.select(
         "__pid",
         (F.sum("__cnt").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
@@ -35,19 +79,16 @@ def running_sum(df: DataFrame, order: Sequence[str], value: str, name: str, by:
     """Add ``name`` = sum of ``value`` over the rows up to and including this one in ``order``,
     separately per ``by`` group.
 
-    Distributed prefix sum: rows are range-partitioned on (group, order), summed locally,
-    and shifted by the totals of the same group in earlier partitions. A large group spans
-    several partitions instead of landing in one task.
+    Buckets follow (group, order), so a large group spans several buckets instead of landing
+    in one task.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     by = list(by)
-    ranged = df.repartitionByRange(n, *by, *order).withColumn("__pid", F.spark_partition_id())
+    bucketed = _bucketed(df, [*by, *order], partitions)
     frame = Window.partitionBy("__pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("__run", F.coalesce(F.sum(value).over(frame), F.lit(0)))
-    totals = local.groupBy("__pid", *by).agg(F.sum(value).alias("__tot"))
+    local = bucketed.withColumn("__run", F.coalesce(F.sum(value).over(frame), F.lit(0)))
+    totals = bucketed.groupBy("__pid", *by).agg(F.sum(value).alias("__tot"))
     earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", *by, F.sum("__tot").over(earlier).alias("__off"))
-    return (local.join(offsets, ["__pid", *by])
+    return (local.join(offsets, ["__pid", *by], "left")
             .withColumn(name, F.coalesce(F.col("__off"), F.lit(0)) + F.col("__run"))
             .drop("__pid", "__run", "__off"))
