@@ -66,29 +66,37 @@ def clean_members(raw: DataFrame) -> DataFrame:
 
 def cleaning_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows, surplus duplicate rows, surplus ids, NULL cells and distinct categories and
-    genders (NULL counted as a value) per side, plus rows removed."""
+    genders (NULL counted as a value) per side, plus rows removed.
+
+    Each side is grouped once on all business columns; every indicator follows from the
+    distinct rows and their counts, so a side is read and shuffled once (map-side combined).
+    """
+    cols = BUSINESS_COLUMNS
+
     def side(df: DataFrame, name: str) -> DataFrame:
-        cols = BUSINESS_COLUMNS
-        distinct_rows = df.select(*cols).distinct().agg(F.count(F.lit(1))).scalar()
-        nulls = sum((F.count_if(F.col(c).isNull()) for c in cols[1:]), F.count_if(F.col(cols[0]).isNull()))
-        agg = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id_cliente").alias("ids"),
-                     nulls.alias("null_cells"),
-                     F.count_distinct(F.struct("categoria")).alias("distinct_categories"),
-                     F.count_distinct(F.struct("genero")).alias("distinct_genders"))
-        agg = agg.select("rows", (F.col("rows") - distinct_rows).alias("duplicate_rows"),
-                         (F.col("rows") - F.col("ids")).alias("duplicate_ids"), "null_cells", "distinct_categories",
-                         "distinct_genders")
-        return agg.selectExpr(
-            "stack(6, 'rows', rows, 'duplicate_rows', duplicate_rows, 'duplicate_ids', duplicate_ids, "
-            "'null_cells', null_cells, 'distinct_categories', distinct_categories, "
-            "'distinct_genders', distinct_genders) as (indicator, value)").select(
-            "indicator", F.lit(name).alias("side"), F.col("value").cast("bigint"))
-
-    b, a = side(before.select(*BUSINESS_COLUMNS), "before"), side(after, "after")
-    rows_removed = before.agg(F.count(F.lit(1)).alias("b")).select(
-        F.lit("rows_removed").alias("indicator"), F.lit("change").alias("side"),
-        (F.col("b") - after.select(F.count(F.lit(1))).scalar()).cast("bigint").alias("value"))
-    return b.unionByName(a).unionByName(rows_removed)
+        distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+        null_cells = sum((F.col(c).isNull().cast("bigint") for c in cols[1:]), F.col(cols[0]).isNull().cast("bigint"))
+        agg = distinct.agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                           F.count_distinct("id_cliente").alias("ids"),
+                           F.sum(null_cells * F.col("__n")).alias("null_cells"),
+                           F.count_distinct(F.struct("categoria")).alias("distinct_categories"),
+                           F.count_distinct(F.struct("genero")).alias("distinct_genders"))
+        return agg.select(F.lit(name).alias("side"), F.coalesce("rows", F.lit(0)).alias("rows"),
+                          (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).alias("duplicate_rows"),
+                          (F.coalesce("rows", F.lit(0)) - F.col("ids")).alias("duplicate_ids"),
+                          F.coalesce("null_cells", F.lit(0)).alias("null_cells"),
+                          "distinct_categories", "distinct_genders")
+
+    stats = side(before.select(*cols), "before").unionByName(side(after.select(*cols), "after"))
+    stacked = stats.selectExpr(
+        "side", "stack(6, 'rows', rows, 'duplicate_rows', duplicate_rows, 'duplicate_ids', duplicate_ids, "
+        "'null_cells', null_cells, 'distinct_categories', distinct_categories, "
+        "'distinct_genders', distinct_genders) as (indicator, value)").select(
+        "indicator", "side", F.col("value").cast("bigint").alias("value"))
+    removed = stats.agg(F.sum(F.when(F.col("side") == "before", F.col("rows")).otherwise(-F.col("rows")))
+                        .cast("bigint").alias("value")).select(
+        F.lit("rows_removed").alias("indicator"), F.lit("change").alias("side"), "value")
+    return stacked.unionByName(removed)
 
 
 def crosstab(df: DataFrame, row: str, col: str, value: str, side: str) -> DataFrame:
