@@ -74,6 +74,15 @@ def map_values_default(c: ColumnOrName, mapping: Mapping[str, str], default: str
     return F.coalesce(lookup(F.lower(_col(c)), mapping), F.lit(default))
 
 
+def map_values_strict(c: ColumnOrName, mapping: Mapping[str, str]) -> Column:
+    """Case-folded lookup of a stripped value; NULL stays NULL and an unknown value fails
+    the query with the offending text."""
+    key = F.lower(strip(c))
+    known = lookup(key, mapping)
+    return F.when(_col(c).isNull(), F.lit(None).cast("string")).when(known.isNotNull(), known).otherwise(
+        F.raise_error(F.concat(F.lit("unknown value: "), _col(c))).cast("string"))
+
+
 def map_values_or_title(c: ColumnOrName, mapping: Mapping[str, str], default: str) -> Column:
     """Known spellings map (case-folded); unknown values are title-cased; NULL is ``default``."""
     col = _col(c)

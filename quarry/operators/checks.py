@@ -133,3 +133,41 @@ def join_fanout(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, me
                     & F.col("__sum_before").eqNullSafe(F.col("__sum_after").cast(fact.schema[measure].dataType)))
     return stats.select(dup_keys.scalar().alias("duplicate_keys"), "unmatched_lines", "multi_matched_lines",
                         totals_equal.alias("totals_equal"))
+
+
+def check_expected_counts(counts: DataFrame, expected: Mapping[str, int], table: str = "table_name",
+                          rows: str = "rows") -> DataFrame:
+    """Tables whose row count differs from a fixed expectation (or is absent), as
+    ``table_name, expected, actual``. ``counts`` has one row per table."""
+    spark = counts.sparkSession
+    want = spark.createDataFrame(list(expected.items()), "table_name string, expected bigint")
+    got = counts.select(F.col(table).alias("table_name"), F.col(rows).cast("bigint").alias("actual"))
+    return (want.join(got, "table_name", "left")
+            .where(~F.col("expected").eqNullSafe(F.col("actual"))))
+
+
+def check_enrichment(fact: DataFrame, parent: DataFrame, key: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """Fact rows without exactly one parent, or whose copied ``attrs`` differ from the
+    parent's (NULL equals NULL), with ``parents`` (the number of parent rows).
+
+    The parent side is reduced to one row per key (count and one attribute set, combined
+    map-side) before the join, so a repeated parent key cannot multiply fact rows.
+    """
+    key, attrs = list(key), list(attrs)
+    per_key = parent.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("parents"),
+        *[F.first(F.col(a), ignorenulls=False).alias(f"__p_{a}") for a in attrs])
+    joined = fact.join(per_key, key, "left")
+    differs = F.lit(False)
+    for a in attrs:
+        differs = differs | ~F.col(a).eqNullSafe(F.col(f"__p_{a}"))
+    return (joined.where((F.coalesce(F.col("parents"), F.lit(0)) != 1) | differs)
+            .select(*fact.columns, F.coalesce(F.col("parents"), F.lit(0)).alias("parents")))
+
+
+def check_derived(df: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
+    """Rows where a stored column differs from its recomputation (NULL equals NULL), with
+    the names of the differing columns in ``mismatched``."""
+    flags = [F.when(~F.col(c).eqNullSafe(expr), F.lit(c)) for c, expr in derived.items()]
+    return (df.withColumn("mismatched", F.array_compact(F.array(*flags)))
+            .where(F.size("mismatched") > 0))

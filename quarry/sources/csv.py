@@ -40,3 +40,30 @@ def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str], allow_
     if not allow_empty and df.limit(1).count() == 0:
         raise EmptyInput(f"{path} has no data rows")
     return df
+
+
+class RepeatedKey(ValueError):
+    """A natural key occurs on more than one row of a keyed file."""
+
+
+def read_keyed_csv(spark: SparkSession, path: str, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """As ``read_text_csv``, but a file with no data rows is accepted and a repeated natural
+    key (compared as untrimmed text) is refused.
+
+    Bad quoting and a wrong field count already fail the read (``FAILFAST``); quoted line
+    breaks stay inside their field. The key test is one partially aggregated count per key.
+    """
+    df = read_text_csv(spark, path, columns, allow_empty=True)
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    if repeated.limit(1).count() > 0:
+        raise RepeatedKey(f"{path}: natural key ({', '.join(key)}) repeats")
+    return df
+
+
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Header-named columns with types inferred from the values; empty fields are NULL.
+
+    Inference reads the data once more before the job; fixed-layout loads use
+    ``read_text_csv`` with an explicit schema instead.
+    """
+    return spark.read.option("header", True).option("inferSchema", True).option("multiLine", True).csv(path)

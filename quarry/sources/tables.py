@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +33,52 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+class SchemaMismatch(ValueError):
+    """A table's columns differ from the declared layout."""
+
+
+def schema_problems(df: DataFrame, expected: StructType, prefix: bool = True) -> list[str]:
+    """Differences between ``df``'s schema and ``expected``, empty when they agree.
+
+    With ``prefix`` the declared columns must lead the table in order, with the same type and
+    nullability, and any further column must be nullable. Without it every declared column
+    must merely be present with its type. Only the schema is read; no job runs.
+    """
+    actual = df.schema.fields
+    problems = []
+    if prefix:
+        for i, want in enumerate(expected.fields):
+            if i >= len(actual):
+                problems.append(f"missing column {want.name} at position {i + 1}")
+                continue
+            got = actual[i]
+            if got.name != want.name:
+                problems.append(f"position {i + 1}: expected {want.name}, found {got.name}")
+            elif got.dataType != want.dataType:
+                problems.append(f"{want.name}: expected {want.dataType.simpleString()}, "
+                                f"found {got.dataType.simpleString()}")
+            elif got.nullable != want.nullable:
+                problems.append(f"{want.name}: expected nullable={want.nullable}, found nullable={got.nullable}")
+        for extra in actual[len(expected.fields):]:
+            if not extra.nullable:
+                problems.append(f"extra column {extra.name} must be nullable")
+    else:
+        by_name = {f.name: f for f in actual}
+        for want in expected.fields:
+            got = by_name.get(want.name)
+            if got is None:
+                problems.append(f"missing column {want.name}")
+            elif got.dataType != want.dataType:
+                problems.append(f"{want.name}: expected {want.dataType.simpleString()}, "
+                                f"found {got.dataType.simpleString()}")
+    return problems
+
+
+def require_schema(df: DataFrame, expected: StructType, prefix: bool = True) -> DataFrame:
+    """Return ``df`` unchanged, or raise ``SchemaMismatch`` listing every difference."""
+    problems = schema_problems(df, expected, prefix)
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+    return df
