@@ -17,6 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.keys import number_rows, running_sum
+from quarry.session import new_work_dir
+
+
+def store_model(model: PipelineModel, spark) -> PipelineModel:
+    """Save a fitted pipeline under the shared root and return the stored copy.
+
+    Scoring then runs with the stored model, which carries no training summary (a summary
+    keeps a reference to the session that tasks cannot serialize), and the model outlives
+    the driver that trained it.
+    """
+    path = new_work_dir(spark, "model")
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def hash_sample(df: DataFrame, key_text: Column, modulus: int = 500) -> DataFrame:
@@ -53,7 +66,7 @@ def train_linear(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     """Ridge regression with an intercept on standardised features, solved by normal equations."""
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=l2, elasticNetParam=0.0,
                           maxIter=max_iter, solver="normal", standardization=True, fitIntercept=True)
-    return Pipeline(stages=feature_pipeline(numeric, categorical) + [lr]).fit(df)
+    return store_model(Pipeline(stages=feature_pipeline(numeric, categorical) + [lr]).fit(df), df.sparkSession)
 
 
 def train_logistic(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str,
@@ -61,7 +74,7 @@ def train_logistic(df: DataFrame, numeric: Sequence[str], categorical: Sequence[
     """Binary logistic regression, no class weights."""
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=l2, elasticNetParam=0.0,
                             maxIter=max_iter, tol=tol, standardization=True, fitIntercept=True, family="binomial")
-    return Pipeline(stages=feature_pipeline(numeric, categorical) + [lr]).fit(df)
+    return store_model(Pipeline(stages=feature_pipeline(numeric, categorical) + [lr]).fit(df), df.sparkSession)
 
 
 def train_boosted_trees(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str,

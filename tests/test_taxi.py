@@ -79,3 +79,18 @@ def test_rolling_origin_drops_days_after_gap(spark):
     check = backtest.forecast_window_check(backtest.rolling_origin_forecast(_daily_scores(spark, 30, skip=10)),
                                            _daily_scores(spark, 30, skip=10)).first()
     assert (check.bad_windows, check.bad_rates) == (0, 0)
+
+
+def test_logistic_model_scores_after_observed_write(spark):
+    import random
+    from quarry.operators import ml
+    from quarry.sources.sinks import write_counted
+    # an observed write first, as a load does before training in the same session
+    assert write_counted(spark.range(5), tempfile.mkdtemp(prefix="obs-test-") + "/t") == 5
+    rnd = random.Random(11)
+    rows = [(rnd.uniform(0, 30), rnd.choice(["a", "b"])) for _ in range(200)]
+    df = spark.createDataFrame(rows, "x double, c string").withColumn("y", (F.col("x") > 15).cast("double"))
+    model = ml.train_logistic(df, ["x"], ["c"], "y")
+    scored = ml.positive_probability(model.transform(df))
+    acc = scored.agg(F.avg(((F.col("probability_1") >= 0.5).cast("double") == F.col("y")).cast("double"))).first()[0]
+    assert acc > 0.9
