@@ -65,15 +65,19 @@ def timeline_bounds(raw: DataFrame) -> DataFrame:
     flown_ok = ~F.col("cancelled") & one("dep") & one("arr") & one("book") & F.col("duration").isNotNull() \
         & F.col("delay").isNotNull()
     cancelled_ok = F.col("cancelled") & one("dep") & one("book")
-    used = staged.where(flown_ok | cancelled_ok)
+    # the row condition stays inside the aggregates: a filter would be pushed below the
+    # candidate projection and copy its large expressions once per reference
+    staged = staged.select("cancelled", "duration", "delay", "dep", "arr", "book",
+                           (flown_ok | cancelled_ok).alias("used"))
+    used = F.col("used")
     d, a, b = (F.get(F.col(c), 0)["value"] for c in ("dep", "arr", "book"))
-    residual = F.when(~F.col("cancelled"), F.timestamp_diff("SECOND", d, a) / 60.0
+    residual = F.when(used & ~F.col("cancelled"), F.timestamp_diff("SECOND", d, a) / 60.0
                       - (F.col("duration") + F.col("delay")))
     lead = F.timestamp_diff("SECOND", b, d) / 86400.0
-    lead = F.when(lead >= 0, lead)
-    return used.agg(F.count(F.lit(1)).alias("rows_used"), F.min(residual).cast("double").alias("min_residual"),
-                    F.max(residual).cast("double").alias("max_residual"), F.min(lead).cast("double").alias("min_lead"),
-                    F.max(lead).cast("double").alias("max_lead"))
+    lead = F.when(used & (lead >= 0), lead)
+    return staged.agg(F.count_if(used).alias("rows_used"), F.min(residual).cast("double").alias("min_residual"),
+                      F.max(residual).cast("double").alias("max_residual"),
+                      F.min(lead).cast("double").alias("min_lead"), F.max(lead).cast("double").alias("max_lead"))
 
 
 def spelling_variants(raw: DataFrame) -> DataFrame:
