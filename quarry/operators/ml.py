@@ -79,10 +79,17 @@ def train_logistic(df: DataFrame, numeric: Sequence[str], categorical: Sequence[
 
 def train_boosted_trees(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str,
                         validation_flag: str, rounds: int = 15, depth: int = 5, rate: float = 0.2) -> PipelineModel:
-    """Gradient-boosted regression trees with early stopping on the rows flagged for validation."""
+    """Gradient-boosted regression trees with early stopping on the rows flagged for validation.
+
+    The one-hot indicators enter the trees as plain 0/1 columns (a split at 0.5 is the same
+    as a two-way categorical split); without categorical metadata the learner does not
+    require at least as many bins, and so rows, as the largest category count.
+    """
+    features = Pipeline(stages=feature_pipeline(numeric, categorical)).fit(df)
+    rows = features.transform(df).withColumn("features", F.col("features").alias("features", metadata={}))
     gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, maxDepth=depth, stepSize=rate,
                        validationIndicatorCol=validation_flag, validationTol=0.01, seed=7)
-    return Pipeline(stages=feature_pipeline(numeric, categorical) + [gbt]).fit(df)
+    return PipelineModel(stages=[*features.stages, gbt.fit(rows)])
 
 
 def positive_probability(scored: DataFrame, name: str = "probability_1") -> DataFrame:

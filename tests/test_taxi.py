@@ -94,3 +94,15 @@ def test_logistic_model_scores_after_observed_write(spark):
     scored = ml.positive_probability(model.transform(df))
     acc = scored.agg(F.avg(((F.col("probability_1") >= 0.5).cast("double") == F.col("y")).cast("double"))).first()[0]
     assert acc > 0.9
+
+
+def test_boosted_trees_beat_training_mean(spark, data_root):
+    trips = spark.read.parquet(os.path.join(data_root, "sf0.1", "taxi_trips.parquet"))
+    sample = models.model_sample(base.trip_base(trips))
+    split = models.sequential_split(sample)
+    mean = models.training_rows(split.where("split = 'train'")).agg(F.avg("fare")).first()[0]
+    scored = models.fare_boosted_trees(sample)
+    r = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("mae"),
+                   F.avg(F.abs(F.lit(mean) - F.col("actual"))).alias("baseline"), F.count(F.lit(1)).alias("n")).first()
+    assert r.n == split.where("split = 'test'").count()
+    assert r.mae <= r.baseline
