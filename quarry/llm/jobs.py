@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.packing import pack_texts
 from quarry.llm.personal_data import KINDS, personal_data
 from quarry.llm.tokens import token_digests
@@ -34,3 +35,11 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens packed into training sequences of 1024 tokens, a row per piece."""
     return pack_texts(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a third of the documents is held out from learning."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_language_model(documents.where(~held_out))
+    return predict_language(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
