@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.packing import pack_texts
+from quarry.llm.page_text import extract_text
 from quarry.llm.personal_data import KINDS, personal_data
 from quarry.llm.tokens import token_digests
+from quarry.llm.toxicity import fit_severity_model, predict_severity
 from quarry.sources.tables import read_table
 
 
@@ -43,3 +45,23 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = fit_language_model(documents.where(~held_out))
     return predict_language(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document.
+
+    Labelled documents give the grades: 0 not toxic, 1 toxic, 2 toxic and of low quality. At
+    most about 20,000 of them, chosen by a hash of their id, are learned from.
+    """
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    known = labels.where("toxic is not null").select(
+        "doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1).alias("grade"))
+    share = 20_000 / max(known.count(), 1)
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    model = fit_severity_model(documents.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
+    return predict_severity(documents, model)
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, data_dir, "pages"))
