@@ -25,8 +25,10 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: str):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("plain", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("plain"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    def counted(kind: str):
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(counted, KINDS), F.sha2(joined("plain"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:

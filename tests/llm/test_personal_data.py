@@ -1,7 +1,9 @@
 """All identifiers below are made up for the tests."""
 
+import hashlib
 import re
 
+from quarry.llm.jobs import find_personal_data
 from quarry.llm.personal_data import disguised_spans, find_spans, luhn, mask, personal_data, plain_spans
 
 CARD = "4111 1111 1111 1111"
@@ -58,3 +60,13 @@ def test_table_with_odd_rows(spark):
     assert got == {(1, 1), (2, 0), (3, 0), (4, 0)}
     assert personal_data(df).count() == 5
     assert personal_data(df.limit(0)).count() == 0
+
+
+def test_digest_of_documents(spark, tmp_path):
+    texts = {1: "x a@b.example 10.0.0.1", 2: "jane [at] b [dot] example", 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in find_personal_data(spark, str(tmp_path)).collect()}
+    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].spans) == (1, 1, 0, "email:2:13,ip:14:22")
+    assert got[1].base_sha256 == hashlib.sha256(b"email:2:13,ip:14:22").hexdigest()
+    assert (got[2].n_email, got[2].spans, got[3].spans) == (0, "email:0:25", "")
+    assert got[2].base_sha256 == got[3].base_sha256 == hashlib.sha256(b"").hexdigest()
