@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.cover_tree import near_vectors
 from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.packing import pack_texts
 from quarry.llm.page_text import extract_text
@@ -67,3 +68,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read_table(spark, data_dir, "pages"))
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of at least 0.98, grouped by their links."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
