@@ -13,6 +13,7 @@ from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.packing import pack_texts
 from quarry.llm.page_text import extract_text
 from quarry.llm.personal_data import KINDS, personal_data
+from quarry.llm.small_world import nearest_vectors
 from quarry.llm.tokens import token_digests
 from quarry.llm.toxicity import fit_severity_model, predict_severity
 from quarry.sources.tables import read_table
@@ -73,3 +74,9 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of equal label with a cosine of at least 0.98, grouped by their links."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth embedding."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
