@@ -13,6 +13,7 @@ from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.packing import pack_texts
 from quarry.llm.page_text import extract_text
 from quarry.llm.personal_data import KINDS, personal_data
+from quarry.llm.shingle_join import similar_documents
 from quarry.llm.small_world import nearest_vectors
 from quarry.llm.tokens import token_digests
 from quarry.llm.toxicity import fit_severity_model, predict_severity
@@ -80,3 +81,8 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth embedding."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by links of at least 90 % similarity of their three-word shingles."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
