@@ -13,6 +13,7 @@ from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.packing import pack_texts
 from quarry.llm.page_text import extract_text
 from quarry.llm.personal_data import KINDS, personal_data
+from quarry.llm.repeats import remove_repeats
 from quarry.llm.shingle_join import similar_documents
 from quarry.llm.small_world import nearest_vectors
 from quarry.llm.tokens import token_digests
@@ -86,3 +87,9 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links of at least 90 % similarity of their three-word shingles."""
     return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur again."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents"), 400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

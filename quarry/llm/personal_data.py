@@ -13,6 +13,7 @@ import re
 import unicodedata
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_records
 
@@ -249,3 +250,12 @@ def mask(text: str | None) -> str | None:
             out += [text[at:a], f"[{kind.upper()}]"]
         at = b
     return "".join([*out, text[at:]]) if at else text
+
+
+def mask_personal_data(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """All rows and columns, with each identifier in the text replaced by its kind in brackets."""
+    others = F.struct(*[c for c in df.columns if c != text_col])
+    row_type = df.select(others.alias("row")).schema["row"].dataType.simpleString()
+    masked = map_records(df, [others, text_col], lambda: lambda rows, texts: zip(rows, map(mask, texts)),
+                         f"row {row_type}, `{text_col}` string", max_chars=1_000_000)
+    return masked.select("row.*", text_col).select(df.columns)
