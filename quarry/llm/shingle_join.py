@@ -178,7 +178,9 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
     pairs = pairs.groupBy("key", "key_2", "size", "size_2").agg(
         F.count(F.lit(1)).alias("n"), F.max("place").alias("place"), F.max("place_2").alias("place_2"),
         F.min(F.least("matches", "matches_2")).alias("matches"))
-    links = led.union(linked(pairs.where("n >= matches").select(F.col("key").alias("a"), F.col("key_2").alias("b"))))
+    # All common shingles up to the last one found are counted in n.
+    pairs = pairs.where(f"n >= matches and {100 + percent} * (n + least(size - place, size_2 - place_2)) >= {enough}")
+    links = led.union(linked(pairs.select(F.col("key").alias("a"), F.col("key_2").alias("b"))))
 
     components = connected_components(links).toDF("key", "component")
     members = classes.join(components, "key").select("key", "component", "id")
