@@ -109,7 +109,7 @@ def search(graph: Graph, queries: np.ndarray, breadth: int) -> tuple[np.ndarray,
         seen = np.zeros((len(queries), n + 1), bool)  # the last column stands for padding
         seen[:, n] = True
         seen[rows, best] = True
-        done = np.zeros(best.shape, bool)
+        done = best < 0
         while not done.all():
             at = np.where(done, np.inf, away).argmin(axis=1)[:, None]
             idle = np.take_along_axis(done, at, 1)
