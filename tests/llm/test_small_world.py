@@ -28,3 +28,12 @@ def test_recall_and_odd_rows(spark, monkeypatch):
     hits = sum(len({i for _, i in got[q]} & {i for _, i in want[q]}) for q in got)
     assert hits >= 0.95 * sum(map(len, want.values()))
     assert nearest_vectors(df.limit(0), df).count() == 0
+
+
+def test_search_ends_when_the_upper_layer_is_small():
+    rng = np.random.default_rng(1)
+    for n in (97, 130, 300):
+        vectors = rng.normal(size=(n, 8))
+        graph = small_world.build_graph(np.arange(n), vectors)
+        nodes, away = small_world.search(graph, graph.vectors[:20], 96)
+        assert (nodes[:, 0] == np.arange(20)).all() and (np.diff(away[:, :10]) >= 0).all()
