@@ -7,8 +7,10 @@ longer prefix costs more look-ups but leaves fewer candidates to verify, so each
 length with the lowest estimated cost, and a pair must share as many prefix shingles as the less
 demanding of the two asks for.
 
-Large groups of near copies are settled first: each class is compared with the most copied text
-that it shares prefix shingles with. Later, classes linked to the same text need no comparison.
+Large groups of near copies share most shingles, the rarest included. Each class is therefore first
+compared with one lead, the most copied text that it shares prefix shingles with. Classes close to
+the same lead are then matched by what sets them apart from it: two sets differ from each other just
+as their differences from the lead do, and these hold nothing that the whole group shares.
 """
 
 from __future__ import annotations
@@ -73,6 +75,21 @@ def choose_prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -
     return shingles[order[:size - overlap + best]], best
 
 
+def difference_prefix(apart: np.ndarray, size: int, lead_size: int, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rarest shingles that only one of a set and its lead has, and how many of them suffice
+    against sets that differ from the lead at least as much.
+
+    Similar sets X and Y with the same lead differ in at most (100 - percent) / (100 + percent) of
+    |X| + |Y| shingles, so their differences from the lead share at least half of the excess over
+    that. Where there is no excess, both are linked to the lead.
+    """
+    rest, n = 100 - percent, len(apart)
+    least = max(1, -((rest * (size + lead_size) - (100 + percent) * n) // (2 * (100 + percent))))
+    least_of_shorter = max(1, -((rest * size - 2 * percent * n) // (2 * percent)))
+    order = np.lexsort((apart, frequencies[apart & np.uint64(CELLS - 1)]))
+    return apart[order[:n + 1 - min(least, least_of_shorter)]], n + 1 - least_of_shorter
+
+
 def count_shingles(df: DataFrame, text_col: str, words: int) -> np.ndarray:
     """How many texts hold a shingle of each cell; the table has the same size for any input."""
     def make():
@@ -159,28 +176,54 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
                     yield i, j
         return apply
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        texts = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        return cut_lineage(map_records(texts, ["a", "b", "set_a", "set_b"], verify, "a binary, b binary"), "linked")
+    def with_sets(pairs: DataFrame) -> DataFrame:
+        return pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+
+    def compare():
+        def apply(keys, leads, a, b):
+            for key, lead, x, y in zip(keys, leads, a, b):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                apart = np.setxor1d(x, y, assume_unique=True)
+                both = (len(x) + len(y) - len(apart)) // 2
+                if 2 * both >= both + len(apart):
+                    prefix, short = difference_prefix(apart, len(x), len(y), frequencies, percent)
+                    linked = 100 * both >= percent * (both + len(apart))
+                    yield key, lead, linked, len(x), len(apart), short, prefix.view(np.int64).tolist()
+        return apply
 
     nearest = shared.where("key != lead").groupBy("key", "lead").count().groupBy("key").agg(
         F.max(F.struct("count", "lead")).alias("best"))
-    led = linked(nearest.select(F.col("key").alias("a"), F.col("best.lead").alias("b")))
-
-    grouped = shared.drop("lead").join(led.toDF("key", "team"), "key", "left").withColumn("team", F.coalesce("team", "key"))
+    led = cut_lineage(map_records(
+        with_sets(nearest.select(F.col("key").alias("a"), F.col("best.lead").alias("b"))), ["a", "b", "set_a", "set_b"], compare,
+        "key binary, lead binary, linked boolean, size int, apart int, short int, prefix array<long>"), "led")
+
+    # Classes with the same lead, unless both are linked to it.
+    spread = led.select("key", "lead", "linked", "size", "apart", "short", F.posexplode("prefix").alias("place", "shingle"))
+    longer = spread.select("lead", "shingle", *[F.col(c).alias(f"{c}_2") for c in ("key", "linked", "size", "apart")])
+    alike = spread.where("place < short").join(longer, ["lead", "shingle"]).where(
+        "(apart < apart_2 or apart = apart_2 and key < key_2) and not (linked and linked_2) "
+        f"and 100 * least(size, size_2) >= {percent} * greatest(size, size_2)").select("key", "key_2").distinct()
+
+    # Classes with different leads.
+    grouped = shared.drop("lead").join(led.select("key", F.col("lead").alias("team")), "key", "left").withColumn(
+        "team", F.coalesce("team", "key"))
     mixed = grouped.groupBy("shingle").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low != high")
     left = cut_lineage(grouped.join(mixed.select("shingle"), "shingle"), "open")
     right = left.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("key", "size", "matches", "place", "team")])
+    teams = left.select("shingle", "team").distinct()
+    facing = teams.join(teams.withColumnRenamed("team", "team_2"), "shingle").where("team < team_2")
     enough = f"{percent} * (size + size_2)"
     # What both sets can still share after a common shingle is bounded by the shorter rest.
-    pairs = left.join(right, "shingle").where(
-        f"key < key_2 and team != team_2 and {100 + percent} * (least(place, place_2) + least(size - place, size_2 - place_2)) >= {enough}")
+    pairs = left.join(facing, ["shingle", "team"]).join(right, ["shingle", "team_2"]).where(
+        f"{100 + percent} * (least(place, place_2) + least(size - place, size_2 - place_2)) >= {enough}")
     pairs = pairs.groupBy("key", "key_2", "size", "size_2").agg(
         F.count(F.lit(1)).alias("n"), F.max("place").alias("place"), F.max("place_2").alias("place_2"),
         F.min(F.least("matches", "matches_2")).alias("matches"))
     # All common shingles up to the last one found are counted in n.
     pairs = pairs.where(f"n >= matches and {100 + percent} * (n + least(size - place, size_2 - place_2)) >= {enough}")
-    links = led.union(linked(pairs.select(F.col("key").alias("a"), F.col("key_2").alias("b"))))
+    found = map_records(with_sets(pairs.select("key", "key_2").union(alike).toDF("a", "b")), ["a", "b", "set_a", "set_b"], verify,
+                        "a binary, b binary")
+    links = led.where("linked").select(F.col("key").alias("a"), F.col("lead").alias("b")).union(found)
 
     components = connected_components(links).toDF("key", "component")
     members = classes.join(components, "key").select("key", "component", "id")

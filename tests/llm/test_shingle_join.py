@@ -1,6 +1,8 @@
 import random
 
-from quarry.llm.shingle_join import similar_documents
+import numpy as np
+
+from quarry.llm.shingle_join import CELLS, difference_prefix, similar_documents
 
 ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
@@ -42,3 +44,27 @@ def test_groups_equal_brute_force(spark):
         got = sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in similar_documents(df, percent).collect())
         assert got == brute_force(rows, percent)
     assert similar_documents(df.limit(0)).count() == 0
+
+
+def test_similar_sets_share_the_prefixes_of_their_differences_from_a_lead():
+    rng = np.random.default_rng(3)
+    frequencies = rng.integers(1, 50, CELLS)
+    for percent in (80, 90):
+        lead, met = np.arange(100, dtype=np.uint64), 0
+        sets = [np.unique(np.concatenate([rng.permutation(lead)[rng.integers(0, 26):], rng.integers(100, 112, rng.integers(0, 25))
+                                          .astype(np.uint64)])) for _ in range(400)]
+        sets += [np.setxor1d(s, rng.integers(0, 112, 3).astype(np.uint64)) for s in sets]
+
+        def similar(x, y):
+            both = len(np.intersect1d(x, y))
+            return 100 * both >= percent * (len(x) + len(y) - both)
+
+        apart = [np.setxor1d(s, lead) for s in sets]
+        prefixes = [difference_prefix(d, len(s), len(lead), frequencies, percent) for s, d in zip(sets, apart)]
+        linked = [similar(s, lead) for s in sets]
+        for i, x in enumerate(sets):
+            for j in range(len(sets)):
+                if i != j and len(apart[i]) <= len(apart[j]) and not (linked[i] and linked[j]) and similar(x, sets[j]):
+                    met += 1
+                    assert np.isin(prefixes[i][0][:prefixes[i][1]], prefixes[j][0]).any()
+        assert met > 100
