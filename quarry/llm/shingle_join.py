@@ -75,9 +75,10 @@ def choose_prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -
     return shingles[order[:size - overlap + best]], best
 
 
-def difference_prefix(apart: np.ndarray, size: int, lead_size: int, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The rarest shingles that only one of a set and its lead has, and how many of them suffice
-    against sets that differ from the lead at least as much.
+def difference_prefix(apart: np.ndarray, size: int, lead_size: int, frequencies: np.ndarray,
+                      percent: int) -> tuple[np.ndarray, int, int]:
+    """The shingles that only one of a set and its lead has, rarest first; how many of them a
+    similar set must share one of, and how many suffice if that set differs from the lead more.
 
     Similar sets X and Y with the same lead differ in at most (100 - percent) / (100 + percent) of
     |X| + |Y| shingles, so their differences from the lead share at least half of the excess over
@@ -87,7 +88,7 @@ def difference_prefix(apart: np.ndarray, size: int, lead_size: int, frequencies:
     least = max(1, -((rest * (size + lead_size) - (100 + percent) * n) // (2 * (100 + percent))))
     least_of_shorter = max(1, -((rest * size - 2 * percent * n) // (2 * percent)))
     order = np.lexsort((apart, frequencies[apart & np.uint64(CELLS - 1)]))
-    return apart[order[:n + 1 - min(least, least_of_shorter)]], n + 1 - least_of_shorter
+    return apart[order], n + 1 - min(least, least_of_shorter), n + 1 - least_of_shorter
 
 
 def count_shingles(df: DataFrame, text_col: str, words: int) -> np.ndarray:
@@ -186,23 +187,28 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
                 apart = np.setxor1d(x, y, assume_unique=True)
                 both = (len(x) + len(y) - len(apart)) // 2
                 if 2 * both >= both + len(apart):
-                    prefix, short = difference_prefix(apart, len(x), len(y), frequencies, percent)
+                    apart, long, short = difference_prefix(apart, len(x), len(y), frequencies, percent)
                     linked = 100 * both >= percent * (both + len(apart))
-                    yield key, lead, linked, len(x), len(apart), short, prefix.view(np.int64).tolist()
+                    yield key, lead, linked, len(x), long, short, apart.view(np.int64).tolist()
         return apply
 
     nearest = shared.where("key != lead").groupBy("key", "lead").count().groupBy("key").agg(
         F.max(F.struct("count", "lead")).alias("best"))
     led = cut_lineage(map_records(
         with_sets(nearest.select(F.col("key").alias("a"), F.col("best.lead").alias("b"))), ["a", "b", "set_a", "set_b"], compare,
-        "key binary, lead binary, linked boolean, size int, apart int, short int, prefix array<long>"), "led")
+        "key binary, lead binary, linked boolean, size int, long int, short int, apart array<long>"), "led")
 
     # Classes with the same lead, unless both are linked to it.
-    spread = led.select("key", "lead", "linked", "size", "apart", "short", F.posexplode("prefix").alias("place", "shingle"))
-    longer = spread.select("lead", "shingle", *[F.col(c).alias(f"{c}_2") for c in ("key", "linked", "size", "apart")])
+    spread = led.select("key", "lead", "linked", "size", "short", F.size("apart").alias("n"),
+                        F.posexplode(F.slice("apart", F.lit(1), F.col("long"))).alias("place", "shingle"))
+    longer = spread.select("lead", "shingle", *[F.col(c).alias(f"{c}_2") for c in ("key", "linked", "size", "n")])
     alike = spread.where("place < short").join(longer, ["lead", "shingle"]).where(
-        "(apart < apart_2 or apart = apart_2 and key < key_2) and not (linked and linked_2) "
+        "(n < n_2 or n = n_2 and key < key_2) and not (linked and linked_2) "
         f"and 100 * least(size, size_2) >= {percent} * greatest(size, size_2)").select("key", "key_2").distinct()
+    apart = led.select("key", "size", "apart")
+    alike = alike.join(apart, "key").join(apart.toDF("key_2", "size_2", "apart_2"), "key_2").withColumn(
+        "differ", F.size("apart") + F.size("apart_2") - 2 * F.size(F.array_intersect("apart", "apart_2"))).where(
+        f"100 * (size + size_2 - differ) >= {percent} * (size + size_2 + differ)").select("key", "key_2")
 
     # Classes with different leads.
     grouped = shared.drop("lead").join(led.select("key", F.col("lead").alias("team")), "key", "left").withColumn(
@@ -221,9 +227,9 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
         F.min(F.least("matches", "matches_2")).alias("matches"))
     # All common shingles up to the last one found are counted in n.
     pairs = pairs.where(f"n >= matches and {100 + percent} * (n + least(size - place, size_2 - place_2)) >= {enough}")
-    found = map_records(with_sets(pairs.select("key", "key_2").union(alike).toDF("a", "b")), ["a", "b", "set_a", "set_b"], verify,
+    found = map_records(with_sets(pairs.select(F.col("key").alias("a"), F.col("key_2").alias("b"))), ["a", "b", "set_a", "set_b"], verify,
                         "a binary, b binary")
-    links = led.where("linked").select(F.col("key").alias("a"), F.col("lead").alias("b")).union(found)
+    links = led.where("linked").select(F.col("key").alias("a"), F.col("lead").alias("b")).union(alike).union(found)
 
     components = connected_components(links).toDF("key", "component")
     members = classes.join(components, "key").select("key", "component", "id")

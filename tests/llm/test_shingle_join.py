@@ -66,5 +66,5 @@ def test_similar_sets_share_the_prefixes_of_their_differences_from_a_lead():
             for j in range(len(sets)):
                 if i != j and len(apart[i]) <= len(apart[j]) and not (linked[i] and linked[j]) and similar(x, sets[j]):
                     met += 1
-                    assert np.isin(prefixes[i][0][:prefixes[i][1]], prefixes[j][0]).any()
+                    assert np.isin(prefixes[i][0][:prefixes[i][2]], prefixes[j][0][:prefixes[j][1]]).any()
         assert met > 100
