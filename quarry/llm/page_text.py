@@ -35,19 +35,25 @@ _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th caption fi
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var".split())
 _NEVER = frozenset("nav header footer aside form button dialog head menu title object canvas audio video".split())
-_FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|newsletter|"
-                        r"popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|footer|masthead|site-header|"
-                        r"comments?|comment-list|disqus|replies|share|sharing|social|related|recommended|pagination|"
-                        r"search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Names of furniture. A compound such as "cookie-banner" counts if all its parts are such names or
+#: say only how a part is laid out; "has-sidebar" and "category-social" do not.
+_FURNITURE = frozenset("ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice newsletter popup "
+                       "modal nav navbar navigation menu breadcrumb breadcrumbs sidebar widget footer masthead site-header share "
+                       "sharing social pagination search complementary contentinfo".split())
+_OTHER_TEXTS = frozenset("comment comments disqus replies related recommended".split())
+_LAYOUT = frozenset("area bar block box button buttons container form icons inner items links list section slot unit wrapper".split())
+_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+#: Characters from which text outside paragraphs and headings counts as prose rather than a label.
+LONG_TEXT = 40
 
 
 class Element:
     """An element of a page; ``parts`` are its texts and elements in order."""
 
-    __slots__ = ("tag", "names", "parts", "digest")
+    __slots__ = ("tag", "names", "parts", "digest", "prose", "furniture")
 
     def __init__(self, tag: str, names: str = ""):
-        self.tag, self.names, self.parts, self.digest = tag, names, [], 0
+        self.tag, self.names, self.parts, self.digest, self.prose, self.furniture = tag, names, [], 0, 0, False
 
 
 def parse(page: str) -> Element:
@@ -104,10 +110,73 @@ def hash_subtrees(root: Element) -> None:
         element.digest = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True) if filled else 0
 
 
-def _is_furniture(element: Element) -> bool:
-    if element.tag in _NEVER:
-        return True
-    return bool(element.names) and element.tag not in ("html", "body", "main") and bool(_FURNITURE.search(element.names))
+def _named(element: Element, kinds: frozenset[str]) -> bool:
+    """Whether one of the element's names as a whole is of these kinds."""
+    for name in element.names.lower().split():
+        if name in kinds:
+            return True
+        parts = set(re.split("[-_]+", name)) - {""}
+        if parts & kinds and parts <= _FURNITURE | _OTHER_TEXTS | _LAYOUT:
+            return True
+    return False
+
+
+def weigh(root: Element) -> None:
+    """Set the characters of prose in each element: paragraphs, headings and long texts, without links."""
+    loose: dict[Element, int] = {}
+    for element in reversed(elements(root)):
+        text = prose = 0
+        for p in element.parts:
+            if type(p) is str:
+                text += len(p.strip())
+            else:
+                text += loose.pop(p, 0)
+                prose += p.prose
+        if element.tag in _INLINE:
+            loose[element] = 0 if element.tag == "a" else text
+        elif element.tag in _PARAGRAPHS or text >= LONG_TEXT:
+            prose += text
+        element.prose = 0 if element.tag in _NEVER and element.tag != "form" else prose
+
+
+def holds_most(element: Element, root: Element) -> bool:
+    """Whether at least half of the page's prose lies in the element."""
+    return 0 < root.prose <= 2 * element.prose
+
+
+def mark_furniture(root: Element) -> None:
+    """Mark what is not part of the article by its tag or names.
+
+    Articles and elements around most of the page's prose are never furniture, whatever their
+    names are. Comments and links to other articles can be longer than the article, so they count
+    as the main text only on pages without a paragraph elsewhere.
+    """
+    weigh(root)
+    others = []
+    for element in elements(root):
+        if element.tag in _NEVER:
+            element.furniture = element.tag != "form" or not holds_most(element, root)
+        elif element.names and element.tag not in ("html", "body", "main", "article"):
+            if _named(element, _OTHER_TEXTS):
+                element.furniture = True
+                if holds_most(element, root):
+                    others.append(element)
+            elif _named(element, _FURNITURE):
+                element.furniture = not holds_most(element, root)
+    if others and not _has_paragraph(root):
+        for element in others:
+            element.furniture = False
+
+
+def _has_paragraph(root: Element) -> bool:
+    """Whether a paragraph or a long text lies outside furniture."""
+    queue = [root]
+    for element in queue:
+        inner = [p for p in element.parts if type(p) is Element]
+        if element.prose > sum(p.prose for p in inner) and not re.fullmatch("h[1-6]", element.tag):
+            return True
+        queue += [p for p in inner if not p.furniture]
+    return False
 
 
 def content_roots(root: Element) -> list[Element]:
@@ -116,9 +185,9 @@ def content_roots(root: Element) -> list[Element]:
         roots, queue = [], [root]
         while queue:
             element = queue.pop(0)
-            if element.tag == wanted and not _is_furniture(element):
+            if element.tag == wanted:
                 roots.append(element)
-            elif not _is_furniture(element):
+            elif not element.furniture:
                 queue += [p for p in element.parts if type(p) is Element]
         if roots:
             return roots
@@ -141,7 +210,7 @@ def blocks(element: Element, template: frozenset[int]) -> Iterator[str]:
             text.append(part)
         elif part.tag in _VOID:
             text.append(" ")
-        elif part is element or not (_is_furniture(part) or part.digest in template and part.tag not in _PROSE):
+        elif part is element or not (part.furniture or part.digest in template and part.tag not in _PROSE):
             inside.append(iter(part.parts if part.tag in _INLINE else ["\0", *part.parts, "\0"]))
 
 
@@ -150,6 +219,7 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     if not page:
         return ""
     root = parse(page.replace("\0", " "))
+    mark_furniture(root)
     if template:
         hash_subtrees(root)
     return "\n\n".join(b for r in content_roots(root) for b in blocks(r, template))
@@ -168,6 +238,7 @@ def site_templates(df: DataFrame, host_col: str = "host", html_col: str = "html"
                 if host is None or not page:
                     continue
                 root = parse(page.replace("\0", " "))
+                mark_furniture(root)
                 hash_subtrees(root)
                 roots = content_roots(root)
                 content = hash_of([r.digest for r in roots])

@@ -20,6 +20,20 @@ def test_odd_pages():
     assert main_text("<p title='open>x</p><p>y") in ("x\n\ny", "y")
 
 
+def test_names_hide_no_main_text():
+    assert main_text('<article class="post category-social"><p>A</p></article>') == "A"
+    assert main_text('<div class="content has-sidebar"><article><p>A</p></article></div>') == "A"
+    assert main_text('<article class="share"><h1>T</h1><div class="search"><p>Long text</p></div></article>') == "T\n\nLong text"
+    assert main_text('<form id="page"><div class="sidebar"><p>Long text</p></div><div class="menu">Home</div></form>') == "Long text"
+    assert main_text('<h1>T</h1><div class="comments"><article><p>Only text</p></article></div>') == "Only text"
+
+
+def test_named_furniture_still_goes():
+    for names in ("ad", "x cookie-banner", "share_buttons", "comment-list", "site-header"):
+        assert main_text(f'<div><p>The text</p><div class="{names}"><p>Other</p></div></div>') == "The text", names
+    assert main_text('<article><p>Short</p><div id="comments"><article><p>A much longer comment</p></article></div></article>') == "Short"
+
+
 def test_recurring_subtrees_go_but_copied_articles_stay(spark):
     rows = [(i, f"https://a.example/{i}", f"<body><div><i>Welcome to A</i> <div>Login</div></div><div><p>Text {i}</p><p>Same words</p></div>")
             for i in range(20)]
