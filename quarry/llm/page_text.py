@@ -2,7 +2,8 @@
 
 Every element is hashed with all that it holds. Spark counts on how many different pages of a
 host each hash occurs; an element that recurs on many of them belongs to the site's template and
-is deleted with all its content. Elements whose tag or name says that they are not part of the
+is deleted with all its content, unless it lies in an article or holds most of a page's prose.
+Copies of a page, also with another title, date or menu, count as one page. Elements whose tag or name says that they are not part of the
 article (menus, adverts, comments and the like) go as well, so single pages are cleaned too.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ _FURNITURE = frozenset("ad ads advert adverts advertisement sponsored promo bann
                        "sharing social pagination search complementary contentinfo".split())
 _OTHER_TEXTS = frozenset("comment comments disqus replies related recommended".split())
 _LAYOUT = frozenset("area bar block box button buttons container form icons inner items links list section slot unit wrapper".split())
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p", "blockquote", "pre"}
 #: Characters from which text outside paragraphs and headings counts as prose rather than a label.
 LONG_TEXT = 40
 
@@ -163,20 +165,19 @@ def mark_furniture(root: Element) -> None:
                     others.append(element)
             elif _named(element, _FURNITURE):
                 element.furniture = not holds_most(element, root)
-    if others and not _has_paragraph(root):
+    if others and all(e.tag in _HEADINGS for e in prose_elements(root)):
         for element in others:
             element.furniture = False
 
 
-def _has_paragraph(root: Element) -> bool:
-    """Whether a paragraph or a long text lies outside furniture."""
+def prose_elements(root: Element) -> Iterator[Element]:
+    """The elements outside furniture that hold prose of their own, not only in inner elements."""
     queue = [root]
     for element in queue:
         inner = [p for p in element.parts if type(p) is Element]
-        if element.prose > sum(p.prose for p in inner) and not re.fullmatch("h[1-6]", element.tag):
-            return True
+        if element.prose > sum(p.prose for p in inner):
+            yield element
         queue += [p for p in inner if not p.furniture]
-    return False
 
 
 def content_roots(root: Element) -> list[Element]:
@@ -194,7 +195,24 @@ def content_roots(root: Element) -> list[Element]:
     return [root]
 
 
-def blocks(element: Element, template: frozenset[int]) -> Iterator[str]:
+def site_parts(root: Element) -> list[Element]:
+    """The elements that can be parts of the site's template, with their digests set.
+
+    Elements in articles, around most of the page's prose, or of prose themselves are the page's own.
+    """
+    found, queue = [], [root]
+    for element in queue:
+        for p in element.parts:
+            if type(p) is Element and not p.furniture and p.tag != "article":
+                queue.append(p)
+                if p.tag not in _INLINE and p.tag not in _PROSE and p.tag not in _VOID and p.tag != "main" and not holds_most(p, root):
+                    found.append(p)
+    if found:
+        hash_subtrees(root)
+    return [e for e in found if e.digest]
+
+
+def blocks(element: Element, template: Collection[Element] = ()) -> Iterator[str]:
     """The text blocks below an element in page order, without furniture and template parts."""
     inside = [iter([element])]
     text: list[str] = []
@@ -210,7 +228,7 @@ def blocks(element: Element, template: frozenset[int]) -> Iterator[str]:
             text.append(part)
         elif part.tag in _VOID:
             text.append(" ")
-        elif part is element or not (part.furniture or part.digest in template and part.tag not in _PROSE):
+        elif part is element or not (part.furniture or part in template):
             inside.append(iter(part.parts if part.tag in _INLINE else ["\0", *part.parts, "\0"]))
 
 
@@ -220,16 +238,26 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
         return ""
     root = parse(page.replace("\0", " "))
     mark_furniture(root)
-    if template:
-        hash_subtrees(root)
-    return "\n\n".join(b for r in content_roots(root) for b in blocks(r, template))
+    removed = {e for e in site_parts(root) if e.digest in template} if template else ()
+    return "\n\n".join(b for r in content_roots(root) for b in blocks(r, removed))
+
+
+def copy_keys(root: Element) -> list[int]:
+    """Three numbers of which copies of a page share at least two: those of its longest texts.
+
+    Titles, dates and menus are short, and one changed paragraph changes one number. One long
+    notice that a site repeats on all pages does not make them copies of each other.
+    """
+    texts = [next(blocks(e), "") for e in prose_elements(root)] or [b for r in content_roots(root) for b in blocks(r)]
+    keys = [hash_of(b) for b in sorted(set(texts), key=lambda b: (-len(b), b))[:3]]
+    return keys + [hash_of(texts)] * (3 - len(keys))
 
 
 def site_templates(df: DataFrame, host_col: str = "host", html_col: str = "html") -> DataFrame:
     """For each host the digests of elements that recur on many of its pages.
 
-    Pages with the same content count once, so copies of one page make none of its text a
-    template. Prose inside an article is never part of a template.
+    Copies of a page count once, so they make none of its text a template: pages are told apart
+    by three keys each, and the middle one of the three counts holds.
     """
     def make():
         def apply(hosts, pages):
@@ -239,25 +267,22 @@ def site_templates(df: DataFrame, host_col: str = "host", html_col: str = "html"
                     continue
                 root = parse(page.replace("\0", " "))
                 mark_furniture(root)
-                hash_subtrees(root)
-                roots = content_roots(root)
-                content = hash_of([r.digest for r in roots])
-                seen.add((host, content, 0))
-                seen.update((host, content, e.digest) for e in elements(root)
-                            if e.digest and e.tag not in _INLINE and e.tag not in _PROSE and e not in roots)
+                found = [0, *(e.digest for e in site_parts(root))]
+                seen.update((host, n, key, digest) for n, key in enumerate(copy_keys(root)) for digest in found)
             return seen
         return apply
 
-    found = map_records(df, [host_col, html_col], make, "host string, content long, element long")
-    counted = found.distinct().groupBy("host", "element").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    found = map_records(df, [host_col, html_col], make, "host string, n int, content long, element long")
+    counted = found.distinct().groupBy("host", "element", "n").agg(F.count(F.lit(1)).alias("pages"))
+    counted = counted.groupBy("host", "element").agg(F.sort_array(F.collect_list("pages"))[1].alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     counted = cut_lineage(counted, "elements")
     total = counted.where("element = 0").select("host", F.col("pages").alias("total"))
     return (counted.where("element != 0").join(total, "host").where(F.col("pages") >= F.col("total") * TEMPLATE_SHARE)
             .groupBy("host").agg(F.collect_list("element").alias("template")))
 
 
-def hash_of(numbers: list[int]) -> int:
-    return int.from_bytes(hashlib.blake2b(repr(numbers).encode(), digest_size=8).digest(), "big", signed=True)
+def hash_of(value: str | list[str]) -> int:
+    return int.from_bytes(hashlib.blake2b(repr(value).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -48,3 +48,22 @@ def test_recurring_subtrees_go_but_copied_articles_stay(spark):
     assert texts[200] == "Login" and texts[201] == texts[202] == ""
     assert all(n == len(t) for _, t, n in got)
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_near_copies_keep_their_text(spark):
+    first, second = "<p>The first part of the copied text.</p>", "<p>The second part of the same text.</p>"
+    table = "<table><tr><td>A table in the text</table>"
+    made = {
+        "whole": lambda i: f"<div><a href='/'>Menu {i}</a></div><h1>Title {i}</h1><div>{first}{second}</div>",
+        "parts": lambda i: f"<h1>Title {i}</h1><p>Day {i}</p><div>{first}</div><div>{second}</div>",
+        "article": lambda i: f"<article><p>Changed paragraph {i}</p><div>{first}</div>{table}<ul><li>{second}</ul></article>",
+        "notice": lambda i: f"<div><p>{'A long notice of the site. ' * 3}</p></div><div>Login</div><h1>Title {i}</h1><p>{f'Own text {i}. ' * 9}</p>",
+    }
+    rows = [(i, f"https://{host}.example/{i}", page(i)) for host, page in made.items() for i in range(20)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for r in extract_text(df).collect():
+        if "notice" in r.url:
+            assert r.text == f"Title {r.page_id}\n\n" + " ".join([f"Own text {r.page_id}."] * 9)
+        else:
+            assert "The first part" in r.text and "The second part" in r.text, r
+            assert ("A table" in r.text) == ("article" in r.url)
