@@ -132,22 +132,54 @@ _SPELLED_RUN = re.compile(rf"(?<![A-Za-z])(?:plus[ -]+)?(?:(?:{_WORD}|[0-9])(?![
 _SPELLED = re.compile(rf"plus[ -]+|(?:{_WORD})(?:,(?= ?[a-z0-9]))?", re.I)
 _BRACKET_AT = re.compile(r"[ \t]{0,3}[\[({<][ \t]{0,3}(?:at|@)[ \t]{0,3}[\])}>][ \t]{0,3}", re.I)
 _BRACKET_DOT = re.compile(r"[ \t]{0,3}[\[({<][ \t]{0,3}(?:dot|\.)[ \t]{0,3}[\])}>][ \t]{0,3}", re.I)
-# Last labels that make "name at host dot ..." an address rather than a sentence.
-_LAST_LABELS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu|it|nl|ch|at|us|ca|mx|gt|br|ar"
-_SAID_AT = re.compile(rf"(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]{{1,63}}(?:(?: dot |\.)[A-Za-z0-9-]{{1,63}}){{0,4}} dot (?:{_LAST_LABELS})\b)", re.I)
-_SAID_DOT = re.compile(r"(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])", re.I)
+# Last labels that make "name at host dot ..." an address rather than a sentence: country codes are
+# any two letters but common words that are none, the others are well-known domains.
+_LAST_LABELS = ("(?!(?:an|go|he|if|of|oh|ok|on|or|up|we)\\b)[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|mobi|museum|coop|aero|jobs|"
+                "travel|asia|app|dev|page|blog|shop|store|site|online|website|tech|cloud|digital|email|agency|academy|art|bank|berlin|bio|cafe|"
+                "care|center|chat|city|click|club|community|company|consulting|design|earth|education|energy|events|expert|finance|foundation|"
+                "fun|games|global|gmbh|group|guru|health|host|hosting|institute|international|law|legal|life|link|live|london|ltd|marketing|"
+                "media|network|news|ngo|paris|photography|press|rocks|school|science|security|services|social|software|solutions|space|studio|"
+                "support|systems|team|today|tools|top|university|ventures|video|vip|wiki|work|works|world|xyz|zone|example")
+# Words that make "at ... dot in" a sentence about a dot, unless a domain such as "com" follows.
+_NO_HOST = "the|an?|this|that|each|every|any|some|which|his|her|its|my|your|our|their|polka"
+_LABEL = "[A-Za-z0-9-]{1,63}"
+_SAID_AT = re.compile(
+    rf"(?<=[A-Za-z0-9]) at (?=(?:{_LABEL}(?:\.| dot )){{0,4}}{_LABEL}{_BRACKET_DOT.pattern}{_LABEL}"
+    rf"|(?!(?:{_NO_HOST}) dot (?!(?:com|org|net)\b))(?:{_LABEL}\.){{0,4}}{_LABEL} dot "
+    rf"(?:{_LABEL}(?:\.| dot )){{0,4}}(?:{_LAST_LABELS})\b)", re.I)
+# An address whose "@" is in place, and dotted numbers, where "dot" may still be a word.
+_SAID_DOTS = re.compile(rf"(?<![A-Za-z0-9._%+-])(?:[A-Za-z0-9._%+-]++(?: dot (?=[A-Za-z0-9]))?+){{1,5}}+@{_LABEL}(?:(?:\.| dot ){_LABEL})+"
+                        r"|(?<![0-9])[0-9]{1,3}(?:(?:\.| dot )[0-9]{1,3}){3}(?![0-9])", re.I)
+_SAID_DOT = re.compile(" dot ", re.I)
+
+
+def _within(runs: list[tuple[int, int]]):
+    """A function that tells for matches in ascending order whether they start in one of the runs."""
+    at = 0
+
+    def test(m: re.Match) -> bool:
+        nonlocal at
+        while at < len(runs) and runs[at][1] <= m.start():
+            at += 1
+        return at < len(runs) and m.start() >= runs[at][0]
+
+    return test
+
+
+def _addresses(mapped: Mapped) -> Mapped:
+    """Write "at" and "dot" as signs wherever they stand for them, each in whichever form it has."""
+    mapped = mapped.rewrite(_SAID_AT, lambda m: "@").rewrite(_BRACKET_AT, lambda m: "@").rewrite(_BRACKET_DOT, lambda m: ".")
+    inside = _within([m.span() for m in _SAID_DOTS.finditer(mapped.text)])
+    return mapped.rewrite(_SAID_DOT, lambda m: "." if inside(m) else None)
 
 
 def _spelled_digits(mapped: Mapped) -> Mapped:
     """Turn digit words into digits where at least seven digits follow each other."""
     runs = [m.span() for m in _SPELLED_RUN.finditer(mapped.text)]
-    at = 0
+    inside = _within(runs)
 
     def emit(m: re.Match) -> str | None:
-        nonlocal at
-        while at < len(runs) and runs[at][1] <= m.start():
-            at += 1
-        if at == len(runs) or m.start() < runs[at][0]:
+        if not inside(m):
             return None
         word = m.group().lower().rstrip(", -")
         return _DIGIT_WORDS.get(word, "+")
@@ -168,8 +200,8 @@ def normalised(text: str) -> Mapped | None:
         low = shown.lower()
     else:
         shown, low = text, text.lower()
-    dots = (("dot" in low or "[" in low or "(" in low)
-            and any(p.search(shown) for p in (_BRACKET_AT, _BRACKET_DOT, _SAID_AT)))
+    dots = (" dot " in low
+            or any(c in shown for c in "[(") and (_BRACKET_AT.search(shown) or _BRACKET_DOT.search(shown)))
     spelled = sum(low.count(f"{w} ") + low.count(f"{w}-") for w in _DIGIT_WORDS) >= 2 and _SPELLED_RUN.search(shown)
     if not (odd or dots or spelled):
         return None
@@ -178,9 +210,7 @@ def normalised(text: str) -> Mapped | None:
         mapped.text = plain
         mapped = mapped.rewrite(_HIDDEN, lambda m: "")
     if dots:
-        mapped = mapped.rewrite(_BRACKET_AT, lambda m: "@").rewrite(_BRACKET_DOT, lambda m: ".")
-        if _SAID_AT.search(mapped.text):
-            mapped = mapped.rewrite(_SAID_AT, lambda m: "@").rewrite(_SAID_DOT, lambda m: ".")
+        mapped = _addresses(mapped)
     return _spelled_digits(mapped) if spelled else mapped
 
 

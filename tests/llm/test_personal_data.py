@@ -43,6 +43,18 @@ def test_disguised_identifiers_map_to_source_offsets():
         assert disguised_spans(text, plain_spans(text)).get(kind) == [(start, start + len(part))], text
 
 
+def test_mixed_disguises_of_addresses():
+    for address in ["jane [at] example dot com", "jane at example [dot] com", "jane@example dot com", "jane at example dot pl",
+                    "jane (at) mail.example dot co [dot] uk", "jane dot doe at mail dot example.com", "jane at example dot museum"]:
+        assert mask(f"Write to {address}, please") == "Write to [EMAIL], please", address
+    assert mask("host 10 dot 0 dot 0 dot 1 is up") == "host [IP] is up"
+
+
+def test_sentences_about_dots_stay():
+    for text in ["Look at the dot in the middle.", "Look at example.com now", "Aim at a dot on it", "a dot b and c at d"]:
+        assert mask(text) == text
+
+
 def test_ordinary_text_stays_clean():
     for text in ["Look at the dot on page one of two.", "one two three four", "Привет, мир", "meet at noon", None, ""]:
         assert find_spans(text) == ([], [])
