@@ -190,7 +190,8 @@ def _spelled_digits(mapped: Mapped) -> Mapped:
 def normalised(text: str) -> Mapped | None:
     """The text after all transducers, or None if none of them has anything to rewrite.
 
-    Substring tests come first: most texts hold no disguise and get no offset lists.
+    Substring tests come first: most texts hold no disguise and get no offset lists. Each tests for
+    something that every match of its pattern holds, so other parts of the text change nothing.
     """
     plain = text.translate(_PLAIN) if _ODD.search(text) else text
     odd = plain is not text
@@ -201,8 +202,8 @@ def normalised(text: str) -> Mapped | None:
     else:
         shown, low = text, text.lower()
     dots = (" dot " in low
-            or any(c in shown for c in "[(") and (_BRACKET_AT.search(shown) or _BRACKET_DOT.search(shown)))
-    spelled = sum(low.count(f"{w} ") + low.count(f"{w}-") for w in _DIGIT_WORDS) >= 2 and _SPELLED_RUN.search(shown)
+            or any(c in shown for c in "[({<") and (_BRACKET_AT.search(shown) or _BRACKET_DOT.search(shown)))
+    spelled = any(w in low for w in ("plus", *_DIGIT_WORDS)) and any(_SPELLED.search(m.group()) for m in _SPELLED_RUN.finditer(shown))
     if not (odd or dots or spelled):
         return None
     mapped = Mapped.source(text)
@@ -230,6 +231,8 @@ def disguised_spans(text: str, plain: dict[str, list[tuple[int, int]]]) -> dict[
             start, end = mapped.starts[a], mapped.ends[b - 1]
             if text[start:end] != mapped.text[a:b] and not any(s < end and start < e for s, e in taken):
                 added.setdefault(kind, []).append((start, end))
+    if "ip" in added and "phone" in added:  # digits of a phone number can be spelled with dots between them
+        added["ip"] = [(a, b) for a, b in added["ip"] if not any(s <= a and b <= e for s, e in added["phone"])]
     return added
 
 

@@ -50,6 +50,14 @@ def test_mixed_disguises_of_addresses():
     assert mask("host 10 dot 0 dot 0 dot 1 is up") == "host [IP] is up"
 
 
+def test_disguises_need_nothing_else_in_the_text():
+    for part, kind in {"jane {at} example.com": "email", "jane <at> example.com": "email", "+1 555 seven 123": "phone",
+                       "+one.five.five.five.zero.one.two.three": "phone", "plus 1 555 123 4567": "phone"}.items():
+        for rest in ("", " dot [x] (y) one two "):
+            found = [s for s in find_spans(f"{part};{rest}")[1] if s[1] < len(part)]
+            assert found == [(kind, 0, len(part))], (part, rest)
+
+
 def test_sentences_about_dots_stay():
     for text in ["Look at the dot in the middle.", "Look at example.com now", "Aim at a dot on it", "a dot b and c at d"]:
         assert mask(text) == text
