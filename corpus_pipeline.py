@@ -33,9 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group linked by a similarity of 80 % or
     more of their five-word shingles. Documents without an id stay."""
-    grouped = cut_lineage(similar_documents(docs, percent=80, words=5), "similar")
-    dropped = grouped.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    # An id can stand on several texts, so rows are known by both.
+    known = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    grouped = cut_lineage(similar_documents(docs.select(known.alias("known"), "text"), percent=80, words=5, id_col="known"), "similar")
+    dropped = grouped.where("component_id != known").select("known").distinct()
+    return docs.join(dropped, known == dropped["known"], "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

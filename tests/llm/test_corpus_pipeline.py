@@ -27,3 +27,13 @@ def test_stages_clean_a_small_corpus(spark):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+def test_a_copy_takes_no_other_text_of_its_id_along(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    other = " ".join(f"other{i}" for i in range(40))
+    rows = [(1, text), (2, text + " end"), (2, other), (2, other), (3, None), (None, text), (None, text + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(
+        [(1, text), (2, other), (3, None), (None, text), (None, text + " end")], docs.schema).collect()))
