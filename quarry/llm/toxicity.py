@@ -8,6 +8,7 @@ hashed, so inflected forms share evidence.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,13 +82,14 @@ def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarra
     return weights, thresholds
 
 
-def fit_severity_model(df: DataFrame, text_col: str = "text", grade_col: str = "grade", most_features: int = 512,
-                       least_texts: int = 4) -> SeverityModel:
+def fit_severity_model(df: DataFrame, text_col: str = "text", grade_col: str = "grade", least_texts: int = 4,
+                       least_effect: float = 2.0) -> SeverityModel:
     """Learn from rows with a text and a grade (0, 1, ...); the caller bounds their number.
 
-    Spark counts in how many texts of each kind (grade 0, higher) every feature occurs. The
-    ``most_features`` features that tell the kinds apart best, each in at least ``least_texts``
-    texts, are the only ones that reach the driver. Raises ValueError unless both kinds occur.
+    Spark counts in how many texts of each kind (grade 0, higher) every feature occurs. All
+    features in at least ``least_texts`` texts whose shares of the two kinds differ by a factor of
+    ``least_effect`` get a weight if that is more than two standard errors or no text of grade 0
+    has them. Raises ValueError unless both kinds occur.
     """
     known = df.where(F.col(text_col).isNotNull() & F.col(grade_col).isNotNull())
 
@@ -119,9 +121,10 @@ def fit_severity_model(df: DataFrame, text_col: str = "text", grade_col: str = "
     if not all(totals):
         raise ValueError("learning needs texts of grade 0 and of a higher grade")
     low, high = (F.col("low") + 0.5) / totals[0], (F.col("high") + 0.5) / totals[1]
-    telling = F.abs(F.log(high / low)) * F.abs(high - low)
-    chosen = np.array(sorted(r.feature for r in counted.where("feature >= 0").orderBy(telling.desc(), "feature")
-                             .select("feature").limit(most_features).collect()), np.int64)
+    error = F.sqrt(1 / (F.col("low") + 0.5) + 1 / (F.col("high") + 0.5))
+    effect = F.abs(F.log(high / low))
+    telling = (effect >= math.log(least_effect)) & ((effect > 2 * error) | (F.col("low") == 0))
+    chosen = np.array(sorted(r.feature for r in counted.where("feature >= 0").where(telling).select("feature").collect()), np.int64)
 
     def pick():
         def apply(grades, texts):

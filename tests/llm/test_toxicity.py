@@ -42,6 +42,14 @@ def test_severity_of_a_small_table(spark):
         fit_severity_model(df.withColumn("grade", F.lit(0)))
 
 
+def test_rare_words_of_a_large_vocabulary_count(spark):
+    rng = random.Random(3)
+    plain, harsh = ([("".join(rng.choices("abcdefghijklmnop", k=9))) + end for _ in range(n)] for n, end in ((300, "a"), (400, "z")))
+    rows = [(i, " ".join(rng.choices(plain, k=12) + [harsh[i // 2 % 400]] * (i % 2)), i % 2) for i in range(4000)]
+    model = fit_severity_model(spark.createDataFrame(rows, "doc_id long, text string, grade int"))
+    assert (model.exceeds(harsh)[:, 0] > 0.5).all() and (model.exceeds([" ".join(plain[i:i + 12]) for i in range(280)])[:, 0] < 0.5).all()
+
+
 def test_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     graded = spark.read.parquet(f"{folder}/documents.parquet").join(
