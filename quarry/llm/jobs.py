@@ -18,8 +18,16 @@ from quarry.llm.shingle_join import similar_documents
 from quarry.llm.small_world import nearest_vectors
 from quarry.llm.tokens import token_digests
 from quarry.llm.toxicity import fit_severity_model, predict_severity
+from quarry.llm.url_filter import Rule, filter_urls
 from quarry.sources.tables import read_table
 
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers in every document: plain ones counted by kind and digested, and all spans,
@@ -93,3 +101,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes or more that occur again."""
     kept = remove_repeats(read_table(spark, data_dir, "documents"), 400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by a rule or else by the models learned from them."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
