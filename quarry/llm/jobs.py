@@ -19,6 +19,7 @@ from quarry.llm.small_world import nearest_vectors
 from quarry.llm.tokens import token_digests
 from quarry.llm.toxicity import fit_severity_model, predict_severity
 from quarry.llm.url_filter import Rule, filter_urls
+from quarry.llm.whitening import whiten
 from quarry.sources.tables import read_table
 
 URL_RULES = (
@@ -106,3 +107,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked, by a rule or else by the models learned from them."""
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates along the 32 strongest components."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
