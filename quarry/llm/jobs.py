@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.alignment import align_tokens
 from quarry.llm.cover_tree import near_vectors
 from quarry.llm.language import fit_language_model, predict_language
 from quarry.llm.packing import pack_texts
@@ -112,3 +113,9 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's whitened coordinates along the 32 strongest components."""
     return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level tokens of every document aligned with the pieces of another tokenizer."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
