@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.flights import kpis, profiling, reports, star, validation
+from quarry.plans.flights import expectations, kpis, profiling, reports, star, validation
 from quarry.session import cut_lineage, new_work_dir
 from quarry.sources import audit
+from quarry.sources.sinks import write_observed
 from quarry.sources.tables import read_table, spread
 
 
@@ -214,3 +215,31 @@ def flight_staging_reconcile(spark, data_dir, root: str | None = None):
     latest = audit.audit_summary(fs.audit()).first()["latest_run_id"]
     facts = fs.facts()
     return star.staging_reconcile(fs.staging(latest), facts, facts.where(F.col("run_id") == latest))
+
+
+def _loaded_star(spark: SparkSession, data_dir: str) -> star.FlightStar:
+    """A new star with all of ``flight_bookings``, or an error if nothing was published."""
+    return star.FlightStar(spark, new_work_dir(spark, "flight-star")).load_or_fail(_raw(spark, data_dir))
+
+
+def flight_star_facts(spark, data_dir):
+    """The published facts with the keys of their ten dimensions."""
+    return _loaded_star(spark, data_dir).facts().select(*star.FACT_COLUMNS)
+
+
+def passenger_dimension(spark, data_dir):
+    """Passengers with gender, age and nationality, and what their bookings contradict."""
+    return _loaded_star(spark, data_dir).passengers()
+
+
+def flight_expectations(spark, data_dir):
+    """Whether the batch is as expected in shares, ranges, cardinalities and NULLs."""
+    return expectations.flight_expectations(validation.typed_rows(validation.validate(_raw(spark, data_dir))))
+
+
+def timeline_resolution_summary(spark, data_dir):
+    """What the date repair resolves, counted while the repaired rows are written."""
+    rows = profiling.timeline_resolution(_raw(spark, data_dir))
+    seen = write_observed(rows, new_work_dir(spark, "repaired-flights"), profiling.resolution_measures())
+    columns = [f"{c} {'int' if c == 'max_candidates' else 'bigint'}" for c in seen]
+    return spark.createDataFrame([tuple(seen.values())], ", ".join(columns))

@@ -4,6 +4,7 @@ check passes) or a small summary; none brings a table to the driver."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,6 +147,22 @@ def check_expected_counts(counts: DataFrame, expected: Mapping[str, int], table:
             .where(~F.col("expected").eqNullSafe(F.col("actual"))))
 
 
+def check_calendar_coverage(calendar: DataFrame, dated: Mapping[str, DataFrame], date: str = "date") -> DataFrame:
+    """How far each source's dates (its only column) lie in a calendar, a row per source.
+
+    ``first_date`` and ``last_date`` bound the source, ``dates`` counts its different dates and
+    ``missing`` those that the calendar lacks. NULLs don't count; a source without dates has 0.
+    """
+    sides = [df.toDF("date").select(F.lit(name).alias("source"), "date") for name, df in dated.items()]
+    dates = reduce(DataFrame.unionByName, sides).where("date is not null").distinct()
+    known = calendar.select(F.col(date).alias("date"), F.lit(True).alias("__known")).distinct()
+    seen = dates.join(known, "date", "left").groupBy("source").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("dates"),
+        F.count_if(F.col("__known").isNull()).alias("missing"))
+    names = calendar.sparkSession.createDataFrame([(name,) for name in dated], "source string")
+    return names.join(seen, "source", "left").fillna(0, ["dates", "missing"])
+
+
 def check_enrichment(fact: DataFrame, parent: DataFrame, key: Sequence[str], attrs: Sequence[str]) -> DataFrame:
     """Fact rows without exactly one parent, or whose copied ``attrs`` differ from the
     parent's (NULL equals NULL), with ``parents`` (the number of parent rows).

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import calendar as cal
@@ -76,18 +78,22 @@ def extend_dimension(existing: DataFrame, batch_keys: DataFrame, natural_key: st
 
 
 def extend_dimensions(existing: DataFrame, batch_keys: DataFrame, dimension: str = "dimension",
-                      natural_key: str = "natural_key", surrogate_key: str = "surrogate_key") -> DataFrame:
+                      natural_key: str = "natural_key", surrogate_key: str = "surrogate_key",
+                      exact: bool = False) -> DataFrame:
     """``extend_dimension`` for many dimensions at once, on long tables of
     (dimension, natural key[, surrogate key]); returns only the new members.
 
     All dimensions are numbered in one pass: a distributed prefix sum per dimension ranks the
-    new keys, and each dimension's current maximum (one row per dimension) is added.
+    new keys, and each dimension's current maximum (one row per dimension) is added. With
+    ``exact`` the keys are already clean: they are compared as they stand, and a blank one is a
+    member like any other.
     """
-    norm = F.lower(F.trim(F.col(natural_key)))
+    norm = F.col(natural_key) if exact else F.lower(F.trim(F.col(natural_key)))
     known = existing.select(dimension, norm.alias("__nk"))
-    new = (batch_keys.select(dimension, F.trim(F.col(natural_key)).alias(natural_key))
-           .where(F.col(natural_key).isNotNull() & (F.col(natural_key) != ""))
-           .withColumn("__nk", F.lower(F.col(natural_key)))
+    if not exact:
+        batch_keys = batch_keys.select(dimension, F.trim(F.col(natural_key)).alias(natural_key)).where(F.col(natural_key) != "")
+    new = (batch_keys.where(F.col(natural_key).isNotNull()).select(dimension, natural_key)
+           .withColumn("__nk", norm)
            .groupBy(dimension, "__nk").agg(F.min(natural_key).alias(natural_key))
            .join(known, [dimension, "__nk"], "left_anti"))
     ranked = running_sum(new.withColumn("__one", F.lit(1)), ["__nk"], "__one", "__rank", by=[dimension])
@@ -101,3 +107,34 @@ def append_new_facts(existing_ids: DataFrame, batch: DataFrame, key: str) -> tup
     """Split ``batch`` into rows whose ``key`` is new and rows already loaded (anti / semi join)."""
     ids = existing_ids.select(key).distinct()
     return batch.join(ids, key, "left_anti"), batch.join(ids, key, "left_semi")
+
+
+def first_attributes(rows: DataFrame, key: str, attributes: Sequence[str], order: str) -> DataFrame:
+    """One row per ``key`` with the attributes of its first row by ``order``, NULLs included.
+
+    ``conflicts`` names the attributes, in the given order, for which the rows of a key hold more
+    than one value besides NULL; it is empty where they agree.
+    """
+    differs = [F.when(F.min(a) != F.max(a), F.lit(a)) for a in attributes]
+    return rows.groupBy(key).agg(F.min_by(F.struct(*attributes), order).alias("__first"),
+                                 F.array_compact(F.array(*differs)).alias("conflicts")).select(key, "__first.*", "conflicts")
+
+
+def resolve_keys(facts: DataFrame, roles: Mapping[str, tuple[DataFrame, str]], natural_key: str = "natural_key",
+                 surrogate_key: str = "surrogate_key") -> DataFrame:
+    """Add a surrogate key for every role: ``natural column -> (dimension, name of the new key)``.
+
+    Several roles may share a dimension. All facts stay; a value without a member gives a NULL
+    key, which ``missing_keys`` counts while the facts are written.
+    """
+    for column, (members, key) in roles.items():
+        found = members.select(F.col(natural_key).alias(f"__{key}"), F.col(surrogate_key).alias(key))
+        facts = facts.join(found, F.col(column) == F.col(f"__{key}"), "left").drop(f"__{key}")
+    return facts
+
+
+def missing_keys(keys: Sequence[str], optional: Mapping[str, Column] | None = None) -> dict[str, Column]:
+    """For each key column the aggregate that counts its NULLs, except where its condition in
+    ``optional`` allows one."""
+    allowed = optional or {}
+    return {k: F.count_if(F.col(k).isNull() & ~allowed.get(k, F.lit(False))) for k in keys}

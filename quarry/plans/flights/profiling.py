@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import parse_int
 from quarry.functions.text import is_blank, strip
 from quarry.operators import profiling
-from quarry.operators.timeline import with_candidates
+from quarry.operators.timeline import add_readings, with_candidates
+from quarry.plans.flights.validation import repair_timeline
 
 DATE_COLUMNS = ["departure_datetime", "arrival_datetime", "booking_datetime"]
 
@@ -50,34 +51,47 @@ def date_ambiguity_profile(raw: DataFrame) -> DataFrame:
 
 
 def timeline_bounds(raw: DataFrame) -> DataFrame:
-    """Residual and lead bounds learnt from rows whose dates each have exactly one reading.
+    """Bounds of the timing residual and the booking lead, learnt from unambiguous dates.
 
-    Non-cancelled rows need one reading for all three dates and parseable duration and delay;
-    cancelled rows need one reading for departure and booking. Leads below 0 are ignored.
+    A residual needs a row that isn't cancelled, one reading each of departure and arrival, and
+    whole numbers for duration and delay. A lead needs one reading each of departure and booking,
+    and must not be negative. A row counts as used if it gives either.
     """
     cancelled = F.upper(strip("status")) == "CANCELLED"
-    duration, delay = parse_int("duration_min", "int"), parse_int("delay_min", "int")
-    staged = raw.select(cancelled.alias("cancelled"), "departure_datetime", "arrival_datetime", "booking_datetime",
-                        duration.alias("duration"), delay.alias("delay"))
-    staged = with_candidates(staged, {"departure_datetime": "dep", "arrival_datetime": "arr",
-                                      "booking_datetime": "book"})
-    one = lambda c: F.size(F.col(c)) == 1
-    flown_ok = ~F.col("cancelled") & one("dep") & one("arr") & one("book") & F.col("duration").isNotNull() \
-        & F.col("delay").isNotNull()
-    cancelled_ok = F.col("cancelled") & one("dep") & one("book")
-    # the row condition stays inside the aggregates: a filter would be pushed below the
-    # candidate projection and copy its large expressions once per reference
-    staged = staged.select("cancelled", "duration", "delay", "dep", "arr", "book",
-                           (flown_ok | cancelled_ok).alias("used"))
-    used = F.col("used")
-    d, a, b = (F.get(F.col(c), 0)["value"] for c in ("dep", "arr", "book"))
-    residual = F.when(used & ~F.col("cancelled"), F.timestamp_diff("SECOND", d, a) / 60.0
-                      - (F.col("duration") + F.col("delay")))
+    staged = raw.select(F.coalesce(cancelled, F.lit(False)).alias("cancelled"), *DATE_COLUMNS,
+                        (parse_int("duration_min", "int") + parse_int("delay_min", "int")).alias("planned"))
+    staged = with_candidates(staged, {"departure_datetime": "dep", "arrival_datetime": "arr", "booking_datetime": "book"})
+    d, a, b = (F.when(F.size(F.col(c)) == 1, F.get(F.col(c), 0)["value"]) for c in ("dep", "arr", "book"))
     lead = F.timestamp_diff("SECOND", b, d) / 86400.0
-    lead = F.when(used & (lead >= 0), lead)
-    return staged.agg(F.count_if(used).alias("rows_used"), F.min(residual).cast("double").alias("min_residual"),
-                      F.max(residual).cast("double").alias("max_residual"),
-                      F.min(lead).cast("double").alias("min_lead"), F.max(lead).cast("double").alias("max_lead"))
+    # the conditions stay in the projection: a filter would be pushed below the readings and copy
+    # their large expressions once per reference
+    values = staged.select(
+        F.when(~F.col("cancelled"), F.timestamp_diff("SECOND", d, a) / 60.0 - F.col("planned")).alias("residual"),
+        F.when(lead >= 0, lead).alias("lead"))
+    return values.agg(
+        F.count_if(F.col("residual").isNotNull() | F.col("lead").isNotNull()).alias("rows_used"),
+        *[f(c).cast("double").alias(f"{name}_{c}") for c in ("residual", "lead") for name, f in (("min", F.min), ("max", F.max))])
+
+
+def timeline_resolution(raw: DataFrame) -> DataFrame:
+    """Repaired rows with ``arrival_early`` and ``booking_late``: whether the arrival would lie
+    before the departure, or the booking after it, if every date were read in its preferred order."""
+    roles = {"departure": "departure_datetime", "arrival": "arrival_datetime", "booking": "booking_datetime"}
+    repaired = repair_timeline(raw).withColumns({f"text_{role}": strip(c) for role, c in roles.items()})
+    read = add_readings(repaired, {f"read_{role}": f"text_{role}" for role in roles})
+    d, a, b = (F.col(f"read_{role}0") for role in roles)
+    return read.select("record_id", *[F.col(f"t_{c}").alias(c) for c in (*roles, "candidate_count")],
+                       F.coalesce(a < d, F.lit(False)).alias("arrival_early"), F.coalesce(b > d, F.lit(False)).alias("booking_late"))
+
+
+def resolution_measures() -> dict[str, Column]:
+    """Aggregates over ``timeline_resolution``, to be taken while its rows are written."""
+    n = F.col("candidate_count")
+    return {
+        "rows_in": F.count(F.lit(1)), "resolved": F.count_if(n > 0), "single": F.count_if(n == 1), "several": F.count_if(n > 1),
+        "max_candidates": F.coalesce(F.max(n), F.lit(0)), "naive_arrival_early": F.count_if(F.col("arrival_early")),
+        "naive_booking_late": F.count_if(F.col("booking_late")),
+    }
 
 
 def spelling_variants(raw: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ and the previous one stays in place.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.lineage import new_load_id
@@ -23,14 +25,20 @@ class LoadRejected(RuntimeError):
     """A load that was refused before anything was published."""
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
-    """Write ``df`` and return the row count observed during the same pass."""
-    obs = Observation(f"rows_{abs(hash(path))}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+def write_observed(df: DataFrame, path: str, measures: Mapping[str, Column], mode: str = "overwrite",
+                   partition_by: list[str] | None = None) -> dict:
+    """Write ``df`` and return aggregates over its rows taken during the same pass."""
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    writer = df.observe(obs, *[measure.alias(name) for name, measure in measures.items()]).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return obs.get
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
+    """Write ``df`` and return the row count observed during the same pass."""
+    return int(write_observed(df, path, {"rows": F.count(F.lit(1))}, mode, partition_by)["rows"])
 
 
 def write_load(spark: SparkSession, tables: dict[str, DataFrame], root: str, load_id: str) -> dict[str, int]:
@@ -110,9 +118,16 @@ def read_clustered(spark: SparkSession, path: str, partition_col: str, start, en
     return spark.read.parquet(path).where((F.col(partition_col) >= F.lit(start)) & (F.col(partition_col) < F.lit(end)))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV export with a header (one part file per task)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True) -> None:
+    """UTF-8 CSV export with a header, one part file per task.
+
+    Quotes, commas, line breaks and outer white space come back as they were. The byte-order mark,
+    which spreadsheets need to recognise UTF-8, is the first character of each file.
+    """
+    first, *rest = df.columns
+    named = df.toDF(f"\ufeff{first}" if byte_order_mark else first, *rest)
+    (named.write.mode("overwrite").option("header", True).option("lineSep", "\n").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def append_staging(df: DataFrame, path: str, run_id: int) -> int:
