@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators.checks import check_calendar_coverage
 from quarry.plans.retail import checks as rchecks
-from quarry.plans.retail import elt, marts, staging
-from quarry.plans.retail.catalog import CSV_KEYS, SOURCE_KEYS
+from quarry.plans.retail import elt, marts, planning, staging
+from quarry.plans.retail.catalog import CSV_KEYS, DATE_COLUMNS, SOURCE_KEYS
+from quarry.plans.retail.source_tests import source_tests
 from quarry.session import new_work_dir
 from quarry.sources.sinks import read_published
 from quarry.sources.tables import read_table
@@ -151,15 +153,44 @@ def customers_without_sales(spark, data_dir):
 
 
 def retail_table_fingerprint(spark, data_dir):
-    t = lambda n: _t(spark, data_dir, n)
+    """Count and content hash of the five marts and the nine raw copies."""
+    sources = _sources(spark, data_dir)
     return rchecks.table_fingerprints({
-        "dim_branch": marts.branch_dim(t("branches")),
-        "dim_product": marts.product_dim(t("retail_products")),
-        "dim_customer": marts.customer_dim(t("shoppers")),
         "fct_sales_line": _fact(spark, data_dir),
+        "dim_customer": marts.customer_dim(sources["shoppers"]),
+        "dim_product": marts.product_dim(sources["retail_products"]),
+        "dim_branch": marts.branch_dim(sources["branches"]),
+        "dim_date": _calendar(spark, data_dir),
+        **sources,
     })
 
 
+def retail_test_report(spark, data_dir):
+    """Offending rows of every test of the sources, passed or failed."""
+    sources = _sources(spark, data_dir)
+    return source_tests(sources, elt.stage(sources))
+
+
+def branch_target_attainment(spark, data_dir):
+    return planning.branch_target_attainment(staged_targets(spark, data_dir), monthly_branch_sales(spark, data_dir),
+                                             _t(spark, data_dir, "branches"))
+
+
+def stock_cover(spark, data_dir):
+    return planning.stock_cover(staged_stock(spark, data_dir), _t(spark, data_dir, "order_lines"), _t(spark, data_dir, "retail_orders"))
+
+
+def product_affinity(spark, data_dir):
+    return planning.product_affinity(_t(spark, data_dir, "order_lines"))
+
+
+def calendar_coverage(spark, data_dir):
+    """Whether the sales calendar holds the dates of every retail source."""
+    staged, calendar = _staged(spark, data_dir), _calendar(spark, data_dir)
+    dated = {f"{table}.{column}": staged[table].select(column) for table, column in DATE_COLUMNS}
+    return check_calendar_coverage(calendar, {**dated, "sales_calendar.date": calendar.select("date")})
+
+
 def raw_source_multiset_diff(spark, data_dir):
     """Load the raw copies, then compare each source table with its raw copy."""
     names = ["branches", "retail_products", "shoppers", "retail_orders", "order_lines", "stock_snapshots",

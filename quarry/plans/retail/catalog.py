@@ -39,5 +39,11 @@ CSV_TYPES = {
     },
 }
 
+# Dates of the sources, by table.
+DATE_COLUMNS = [
+    ("retail_orders", "fecha"), ("sales_targets", "periodo"), ("product_returns", "fecha"), ("stock_snapshots", "fecha_corte"),
+    ("stock_snapshots", "fecha_vencimiento"), ("promotions", "fecha_inicio"), ("promotions", "fecha_fin"),
+]
+
 SALE_COLUMNS = ["fecha", "id_cliente", "id_sucursal", "canal", "metodo_pago", "estado"]
 LINE_COLUMNS = ["id_detalle", "id_venta", "id_producto", "cantidad", "precio_unitario", "descuento", "subtotal"]

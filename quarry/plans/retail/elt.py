@@ -4,6 +4,7 @@ reconciliation and an all-or-nothing publish of the marts."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from quarry.operators import checks
 from quarry.plans.retail import checks as rchecks
 from quarry.plans.retail import marts, staging
 from quarry.plans.retail.catalog import CSV_KEYS, OPERATIONAL_KEYS
+from quarry.plans.retail.source_tests import blocking_failures, source_tests
 from quarry.sources.lineage import new_load_id, stamp_file_lineage, stamp_table_lineage
-from quarry.sources.sinks import LoadRejected, commit_load, publish_tables, read_published, write_load
+from quarry.sources.sinks import LoadRejected, commit_load, materialize, publish_tables, read_published, write_load
 
 
 class DataTestFailed(RuntimeError):
@@ -82,8 +84,6 @@ def data_tests(st: dict[str, DataFrame], m: dict[str, DataFrame]) -> dict[str, D
     """Named tests; each is a DataFrame of offending rows and passes when empty."""
     fact = m["fct_sales_line"]
     tests = {}
-    for name, key in CSV_KEYS.items():
-        tests[f"{name}_key_unique"] = checks.check_unique(st[name], key)
     for name, key in [("fct_sales_line", ["id_detalle"]), ("dim_customer", ["id_cliente"]),
                       ("dim_product", ["id_producto"]), ("dim_branch", ["id_sucursal"]), ("dim_date", ["date_key"]),
                       ("int_monthly_branch_sales", ["month_start", "id_sucursal"])]:
@@ -103,44 +103,34 @@ def data_tests(st: dict[str, DataFrame], m: dict[str, DataFrame]) -> dict[str, D
     return tests
 
 
-def warning_tests(st: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Tests reported but not blocking: CSV rows with a NULL key column. Targets and
-    promotions stop at staging, so a malformed period (reported by the period check) must
-    not block the sales marts."""
-    return {f"{name}_key_not_null": checks.check_not_null(st[name], key) for name, key in CSV_KEYS.items()}
-
-
-def run_tests(tests: dict[str, DataFrame]) -> dict[str, int]:
-    """Offending-row count per test, all tests evaluated in one job."""
-    if not tests:
-        return {}
-    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("test"), "n") for name, df in tests.items()]
-    merged = counts[0]
-    for part in counts[1:]:
-        merged = merged.unionByName(part)
-    return {row["test"]: int(row["n"]) for row in merged.collect()}
-
-
-def test_report(spark: SparkSession, blocking: dict[str, int], warnings: dict[str, int]) -> DataFrame:
-    rows = [(n, "error", c) for n, c in blocking.items()] + [(n, "warn", c) for n, c in warnings.items()]
-    return spark.createDataFrame(rows, "test string, severity string, offending_rows bigint")
+def store_mismatches(tests: dict[str, DataFrame], path: str) -> dict[str, int]:
+    """Write every offending row of all tests as ``test, row`` (JSON) and return their counts."""
+    rows = [df.select(F.lit(name).alias("test"), F.to_json(F.struct("*")).alias("row")) for name, df in tests.items()]
+    stored = materialize(reduce(DataFrame.unionByName, rows), path)
+    return {name: 0 for name in tests} | {r["test"]: r["count"] for r in stored.groupBy("test").count().collect()}
 
 
 def retail_elt(spark: SparkSession, sources: dict[str, DataFrame], root: str) -> DataFrame:
-    """Full run. Raises before publishing when a CSV key repeats, a staged cast fails or a
-    data test finds offending rows. Returns the published line fact."""
+    """Full run; returns the published line fact.
+
+    Raises before publishing when a CSV key repeats, a staged cast fails or a test finds offending
+    rows. The tests of the sources are stored under ``source_tests`` and every mismatch between the
+    layers under ``mismatches``, also when the run fails. Malformed target periods and returns
+    without a reason are reported there but never stop it.
+    """
     raw_root, mart_root = f"{root}/raw", f"{root}/marts"
+    report = materialize(source_tests(sources, stage(sources)), f"{root}/source_tests")
     raw_load(spark, sources, raw_root)
+    failed = blocking_failures(report)
+    if failed:
+        raise DataTestFailed(f"tests of the sources failed: {failed}")
     raw = {name: read_published(spark, raw_root, name) for name in sources}
     st = stage(raw)
     load_id, loaded_at = new_load_id(), _now()
     models = build_models(st)
     counts = write_load(spark, models, mart_root, load_id)
     written = {name: spark.read.parquet(f"{mart_root}/{name}/_load_id={load_id}") for name in models}
-    blocking = run_tests(data_tests(st, written))
-    warnings = run_tests(warning_tests(st))
-    test_report(spark, blocking, warnings).write.mode("overwrite").parquet(f"{root}/test_report/_load_id={load_id}")
-    failed = sorted(name for name, n in blocking.items() if n)
+    failed = sorted(name for name, n in store_mismatches(data_tests(st, written), f"{root}/mismatches").items() if n)
     if failed:
         raise DataTestFailed(f"data tests failed: {failed}")
     commit_load(spark, mart_root, load_id, counts, loaded_at)
