@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.taxi import base as tb
-from quarry.plans.taxi import models
+from quarry.plans.taxi import demand, models, study
 from quarry.session import new_work_dir
 from quarry.sources.sinks import materialize, read_clustered, write_clustered
 from quarry.sources.tables import read_table
+from quarry.streaming.flow import follow_zone_flow, read_zone_flow
 
+SCORED_SCHEMA = (
+    "pickup_date date, pickup_datetime timestamp, dropoff_datetime timestamp, pickup_location_id string, dropoff_location_id string, "
+    "trip_distance decimal(38,9), actual double, pred double, abs_error double, clase_real int, clase_lineal int, clase_logistica int, "
+    "prob double")
 LAYOUT_START, LAYOUT_END = dt.date(2022, 1, 1), dt.date(2023, 1, 1)
 
 
@@ -104,3 +109,39 @@ def train_fare_boosted_trees(spark, data_dir):
 
 def compare_linear_experiments(spark, data_dir):
     return models.compare_linear_experiments(_sample(spark, data_dir))
+
+
+def taxi_scored_sample(spark, data_dir):
+    """Every base trip scored by the stored fare models."""
+    root = new_work_dir(spark, "taxi-scores")
+    base = write_base(spark, data_dir, f"{root}/base")
+    if base.isEmpty():
+        return spark.createDataFrame([], SCORED_SCHEMA)
+    study.train_models(base, root)
+    return study.score_trips(base, root)
+
+
+def taxi_study_run(spark, data_dir):
+    """The whole study, from the trips to the errors of the high-fare forecasts."""
+    return study.run_study(spark, _base(spark, data_dir), new_work_dir(spark, "taxi-study"))
+
+
+def taxi_demand_forecast(spark, data_dir):
+    """Hourly trips of every zone in November, forecast from the months before."""
+    root = new_work_dir(spark, "taxi-demand")
+    base = write_base(spark, data_dir, f"{root}/base")
+    start, end = dt.date(2022, 11, 1), dt.date(2022, 12, 1)
+    demand.fit_demand(base, LAYOUT_START, start, root)
+    forecasts = materialize(demand.forecast_demand(base, start, end, root), f"{root}/forecasts")
+    demand.demand_errors(forecasts, root).write.parquet(f"{root}/errors")
+    return forecasts
+
+
+def taxi_zone_flow(spark, data_dir):
+    """Departures and arrivals per zone and hour, counted from the trips as a stream."""
+    root = new_work_dir(spark, "taxi-flow")
+    schema = _trips(spark, data_dir).schema
+    # a pattern, since the plain path of a stream must be a folder and a table may be one file
+    trips = spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/taxi_trips.parquet*")
+    follow_zone_flow(trips, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    return read_zone_flow(spark, f"{root}/counts")

@@ -32,6 +32,16 @@ def store_model(model: PipelineModel, spark) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def save_model(model: PipelineModel, root: str, name: str) -> None:
+    """Store a fitted pipeline under ``root`` by name, in place of an earlier one."""
+    model.write().overwrite().save(f"{root}/models/{name}")
+
+
+def load_model(root: str, name: str) -> PipelineModel:
+    """The pipeline stored under ``root`` by name."""
+    return PipelineModel.load(f"{root}/models/{name}")
+
+
 def hash_sample(df: DataFrame, key_text: Column, modulus: int = 500) -> DataFrame:
     """Rows whose MD5 of ``key_text`` (first 15 hex digits as an integer) is 0 mod ``modulus``:
     a repeatable sample that any engine with MD5 can reproduce."""
@@ -100,9 +110,9 @@ def regression_metrics(preds: DataFrame, actual: str, pred: str) -> DataFrame:
     """MAE, MSE, RMSE and R² = 1 - SSE / SST (SST around the mean); NULL when there are no rows."""
     err = F.col(pred) - F.col(actual)
     agg = preds.agg(F.count(F.lit(1)).alias("n"), F.sum(F.abs(err)).alias("sae"), F.sum(err * err).alias("sse"),
-                    F.sum(F.col(actual)).alias("sy"), F.sum(F.col(actual) * F.col(actual)).alias("syy"))
+                    F.var_pop(F.when(err.isNotNull(), F.col(actual))).alias("variance"))
     n = F.nullif(F.col("n"), F.lit(0)).cast("double")
-    sst = F.col("syy") - F.col("sy") * F.col("sy") / n
+    sst = F.col("variance") * n
     return agg.select((F.col("sae") / n).alias("mae"), (F.col("sse") / n).alias("mse"),
                       F.sqrt(F.col("sse") / n).alias("rmse"),
                       (F.lit(1.0) - F.col("sse") / F.nullif(sst, F.lit(0.0))).alias("r2"))

@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans.taxi import backtest, base, models
+from quarry.plans.taxi import backtest, base, demand, models, study
 from quarry.sources.sinks import read_clustered, write_clustered
+from quarry.streaming import flow
 
 
 def test_clustered_layout_prunes_and_matches(spark, sf_mid):
@@ -106,3 +108,69 @@ def test_boosted_trees_beat_training_mean(spark, data_root):
                    F.avg(F.abs(F.lit(mean) - F.col("actual"))).alias("baseline"), F.count(F.lit(1)).alias("n")).first()
     assert r.n == split.where("split = 'test'").count()
     assert r.mae <= r.baseline
+
+
+def test_scores_of_every_trip(spark, sf_mid):
+    root = tempfile.mkdtemp(prefix="study-test-")
+    trips = spark.read.parquet(f"{sf_mid}/taxi_trips.parquet")
+    trip_base = base.trip_base(trips)
+    study.train_models(trip_base, root)
+    scored = study.score_trips(trip_base, root)
+    fares = trip_base.where("month(pickup_date) <= 8 and fare_amount between 2 and 250").agg(F.avg("fare_amount")).first()[0]
+    november = scored.where("month(pickup_date) = 11").agg(F.avg("abs_error"), F.avg(F.abs(F.col("actual") - float(fares)))).first()
+    assert scored.count() == trip_base.count() and november[0] <= november[1]
+    assert backtest.classifier_metrics(scored).first().roc_auc > 0.5
+    odd = trip_base.limit(5).withColumns({"vendor_id": F.lit(None).cast("string"), "pickup_location_id": F.lit("unseen")})
+    assert study.score_trips(odd, root).where("pred is null or prob is null or isnan(pred)").count() == 0
+    # what trips cost from November on is never learned from
+    later = trip_base.withColumn("fare_amount", F.when(F.month("pickup_date") >= 11, F.lit(1)).otherwise(F.col("fare_amount")))
+    study.train_models(later, f"{root}/later")
+    sums = [study.score_trips(trip_base, r).agg(F.sum("pred"), F.sum("prob")).first() for r in (root, f"{root}/later")]
+    assert sums[0] == pytest.approx(sums[1])
+
+
+def test_study_keeps_its_steps(spark, sf_mid):
+    root = tempfile.mkdtemp(prefix="study-test-")
+    trip_base = base.trip_base(spark.read.parquet(f"{sf_mid}/taxi_trips.parquet"))
+    errors = {r.method: r for r in study.run_study(spark, trip_base, root).collect()}
+    assert set(errors) == {"baseline", "lineal", "logistica"} and {r.days for r in errors.values()} == {23}
+    assert errors["baseline"].first_day == dt.date(2022, 11, 8)
+    for name in ("base", "scored", "fare_metrics", "class_metrics", "confusion", "forecasts"):
+        assert spark.read.parquet(f"{root}/{name}").count() > 0
+    none = study.forecast_report(spark, spark.read.parquet(f"{root}/forecasts").limit(0)).collect()
+    assert [tuple(r)[1:] for r in none] == [(0, None, None, None, None, None)] * 3
+
+
+def test_demand_is_learned_from_the_past(spark, sf_mid):
+    root = tempfile.mkdtemp(prefix="demand-test-")
+    trip_base = base.trip_base(spark.read.parquet(f"{sf_mid}/taxi_trips.parquet"))
+    start, end = dt.date(2022, 11, 1), dt.date(2022, 12, 1)
+    demand.fit_demand(trip_base, dt.date(2022, 1, 1), start, root)
+    got = demand.forecast_demand(trip_base, start, end, root)
+    seen = demand.demand_errors(got, root).first()
+    zones = trip_base.where("pickup_date < '2022-11-01'").select("pickup_location_id").distinct()
+    assert got.count() == zones.count() * 720 and got.where("forecast is null or forecast < 0").count() == 0
+    assert seen.forecast_rmse <= 1.02 * seen.mean_rmse and abs(seen.forecast_trips / seen.trips - 1) < 0.3
+    assert seen.trips == trip_base.where("month(pickup_date) = 11").join(zones, "pickup_location_id").count()
+    past = demand.forecast_demand(trip_base.where("pickup_date < '2022-11-01'"), start, end, root)
+    assert past.agg(F.sum("trips"), F.sum("forecast")).first() == (0, pytest.approx(seen.forecast_trips))
+
+
+def test_zone_flow_goes_on_after_a_stop(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="flow-test-")
+    trips = spark.read.parquet(f"{sf_small}/taxi_trips.parquet")
+    first, second = trips.randomSplit([0.6, 0.4], 1)
+
+    def follow():
+        stream = spark.readStream.schema(trips.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+        flow.follow_zone_flow(stream, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+        return flow.read_zone_flow(spark, f"{root}/out")
+
+    assert flow.read_zone_flow(spark, f"{root}/none").count() == 0
+    second.repartition(2).write.parquet(f"{root}/in")
+    early = follow().agg(F.sum("departures"), F.sum("net")).first()
+    first.repartition(3).write.mode("append").parquet(f"{root}/in")
+    got, again = follow().collect(), follow().collect()
+    want = flow.zone_movements(trips).withColumn("net", F.col("arrivals") - F.col("departures")).collect()
+    assert set(got) == set(again) == set(want) and len(got) == len(want)
+    assert 0 < early[0] < sum(r.departures for r in got) and early[1] == 0
