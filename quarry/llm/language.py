@@ -151,12 +151,12 @@ def _has_letter(text: str) -> bool:
 
 
 def fit_language_model(df: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id",
-                       fit_rows: int = 20_000) -> LanguageModel:
+                       fit_rows: int = 20_000) -> LanguageModel | None:
     """Count trigrams and scripts per language over about ``fit_rows`` rows with a language.
 
     The rows are chosen by a hash of ``key_col``, so the same table gives the same model; with
     fewer labelled rows all are used. Only the counts reach the driver: at most 65,536 trigram
-    buckets for each language. Raises ValueError if no row has both a text and a language.
+    buckets for each language. None if no row has both a text and a language.
     """
     known = df.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     share = fit_rows / max(known.count(), 1)
@@ -180,7 +180,7 @@ def fit_language_model(df: DataFrame, text_col: str = "text", lang_col: str = "l
     counted = map_records(known, [lang_col, text_col], make, "lang string, bucket int, n long", max_chars=1_000_000)
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     if table.empty:
-        raise ValueError("no row with a text and a language to learn from")
+        return None
     languages = sorted(table.lang.unique())
     counts = np.zeros((len(languages), BUCKETS + SCRIPTS))
     counts[np.searchsorted(languages, table.lang), table.bucket] = table.n
@@ -191,17 +191,18 @@ def fit_language_model(df: DataFrame, text_col: str = "text", lang_col: str = "l
     return LanguageModel(languages, scores.astype(np.float32), np.where(rare, -50.0, 0.0))
 
 
-def predict_language(df: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def predict_language(df: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The language of every text: the id, ``lang_pred``, ``score`` and ``spans``.
 
     ``spans`` lists (lang, start, end) by word number. A text that is null or has no letter gets
-    ``und``, score 0 and no spans.
+    ``und``, score 0 and no spans, and so does every text without a model.
     """
     id_type = df.schema[id_col].dataType.simpleString()
 
     def make():
         def apply(keys, texts):
-            for key, (lang, score, spans) in zip(keys, model.predict(texts)):
+            found = model.predict(texts) if model else [("und", 0.0, [])] * len(texts)
+            for key, (lang, score, spans) in zip(keys, found):
                 yield key, lang, score, [{"lang": a, "start": int(b), "end": int(c)} for a, b, c in spans]
         return apply
 

@@ -83,13 +83,13 @@ def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarra
 
 
 def fit_severity_model(df: DataFrame, text_col: str = "text", grade_col: str = "grade", least_texts: int = 4,
-                       least_effect: float = 2.0) -> SeverityModel:
+                       least_effect: float = 2.0) -> SeverityModel | None:
     """Learn from rows with a text and a grade (0, 1, ...); the caller bounds their number.
 
     Spark counts in how many texts of each kind (grade 0, higher) every feature occurs. All
     features in at least ``least_texts`` texts whose shares of the two kinds differ by a factor of
     ``least_effect`` get a weight if that is more than two standard errors or no text of grade 0
-    has them. Raises ValueError unless both kinds occur.
+    has them. None unless both kinds occur.
     """
     known = df.where(F.col(text_col).isNotNull() & F.col(grade_col).isNotNull())
 
@@ -119,7 +119,7 @@ def fit_severity_model(df: DataFrame, text_col: str = "text", grade_col: str = "
     counted = counted.where(F.col("low") + F.col("high") >= F.when(F.col("feature") < 0, 0).otherwise(least_texts))
     totals = known.agg(F.count_if(F.col(grade_col) == 0), F.count_if(F.col(grade_col) > 0)).first()
     if not all(totals):
-        raise ValueError("learning needs texts of grade 0 and of a higher grade")
+        return None
     low, high = (F.col("low") + 0.5) / totals[0], (F.col("high") + 0.5) / totals[1]
     error = F.sqrt(1 / (F.col("low") + 0.5) + 1 / (F.col("high") + 0.5))
     effect = F.abs(F.log(high / low))
@@ -145,16 +145,16 @@ def fit_severity_model(df: DataFrame, text_col: str = "text", grade_col: str = "
     return SeverityModel(weights, thresholds)
 
 
-def predict_severity(df: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def predict_severity(df: DataFrame, model: SeverityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, ``severity`` (expected grade), ``grade`` (most probable) and ``toxic`` (whether a
     grade above 0 is more probable than not) of every text. Null and empty texts get severity 0
-    and are never toxic."""
+    and are never toxic; without a model that holds for every text."""
     id_type = df.schema[id_col].dataType.simpleString()
 
     def make():
         def apply(keys, texts):
-            for key, text, exceeds in zip(keys, texts, model.exceeds(texts)):
-                if text:
+            for key, text, exceeds in zip(keys, texts, model.exceeds(texts) if model else texts):
+                if text and model:
                     shares = -np.diff(np.concatenate([[1.0], exceeds, [0.0]]))
                     yield key, float(exceeds.sum()), int(shares.argmax()), bool(exceeds[0] >= 0.5)
                 else:

@@ -54,8 +54,8 @@ def test_odd_rows(spark, model):
     assert sorted((r.doc_id, r.lang_pred) for r in got if r.doc_id < 5) == [(1, "und"), (2, "und"), (3, "und"), (3, "und"), (4, "ru")]
     assert all(0 <= r.score <= 1 for r in got) and {r.lang_pred for r in got if r.doc_id == 5} <= set(SAMPLES)
     assert predict_language(df.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        fit_language_model(df.select("doc_id", "text", F.lit(None).cast("string").alias("lang")))
+    nothing = fit_language_model(df.select("doc_id", "text", F.lit(None).cast("string").alias("lang")))
+    assert nothing is None and {(r.lang_pred, r.score) for r in predict_language(df, nothing).collect()} == {("und", 0.0)}
 
 
 def test_held_out_accuracy(spark, sf_mid):

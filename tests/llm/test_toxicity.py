@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.toxicity import BUCKETS, features, fit_cumulative_link, fit_severity_model, predict_severity
@@ -38,8 +37,8 @@ def test_severity_of_a_small_table(spark):
     assert all(got[i].grade == g and got[i].toxic == (g > 0) for i, _, g, _ in rows)
     assert got[600].severity == got[601].severity == 0
     assert predict_severity(df, model).count() == 603 and predict_severity(df.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        fit_severity_model(df.withColumn("grade", F.lit(0)))
+    assert fit_severity_model(df.withColumn("grade", F.lit(0))) is None
+    assert {(r.severity, r.grade, r.toxic) for r in predict_severity(df, None).collect()} == {(0.0, 0, False)}
 
 
 def test_rare_words_of_a_large_vocabulary_count(spark):
