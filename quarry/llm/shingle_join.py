@@ -8,7 +8,8 @@ length with the lowest estimated cost, and a pair must share as many prefix shin
 demanding of the two asks for.
 
 Large groups of near copies share most shingles, the rarest included. Each class is therefore first
-compared with one lead, the most copied text that it shares prefix shingles with. Classes close to
+compared with one lead, a class that all holders of a common prefix shingle agree on, if the two
+share enough of them. Classes close to
 the same lead are then matched by what sets them apart from it: two sets differ from each other just
 as their differences from the lead do, and these hold nothing that the whole group shares.
 """
@@ -31,6 +32,8 @@ from quarry.session import cut_lineage
 
 #: Cells of the table of shingle frequencies, whatever the size of the input, and cells in a chunk.
 CELLS, CHUNK = 1 << 20, 1 << 12
+#: A class is compared with a lead if it shares one in so many of its prefix shingles with it.
+LEAD_SHARE = 8
 #: The most prefix shingles that a class may ask for, and the cost of verifying in look-ups.
 MOST_MATCHES, VERIFY_COST = 8, 16
 
@@ -150,23 +153,30 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
     described = cut_lineage(map_records(rows, ["id", "text"], describe,
                                         f"id {id_type}, key binary, size int, matches int, prefix array<long>", max_chars=1_000_000), "shingles")
     known = described.where("key is not null and id is not null")
-    classes = known.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    prefixes = known.join(classes, ["key", "id"]).dropDuplicates(["key"]).select(
-        "key", "size", "matches", "copies", F.posexplode("prefix").alias("place", "shingle"))
-    leads = prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("copies", "key")).alias("lead"))
+    # From here on a class goes by its number, half as long as the key of its set.
+    classes = cut_lineage(known.groupBy("key").agg(F.min("id").alias("id")).withColumn("number", F.monotonically_increasing_id()), "classes")
+    prefixes = known.join(classes, ["key", "id"]).dropDuplicates(["key", "id"]).select(
+        F.col("number").alias("key"), "size", "matches", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "shingle"))
+    leads = prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max("key").alias("lead"))
     shared = cut_lineage(prefixes.join(leads.where("n > 1"), "shingle").select(
-        "shingle", "key", "size", "matches", (F.col("place") + 1).alias("place"), F.col("lead.key").alias("lead")), "prefixes")
+        "shingle", "key", "size", "matches", "length", (F.col("place") + 1).alias("place"), "lead"), "prefixes")
 
     def store():
-        def apply(keys, texts):
-            for key, shingles in zip(keys, shingle_sets(texts, words)):
-                if len(shingles) and _key(shingles) == key:  # else another row with the same id
-                    yield key, shingles.tobytes()
+        seen = set()
+
+        def apply(numbers, keys, texts):
+            for number, key, shingles in zip(numbers, keys, shingle_sets(texts, words)):
+                # another row with the same id may hold another text, or the same again
+                if number not in seen and len(shingles) and _key(shingles) == key:
+                    seen.add(number)
+                    yield number, shingles.tobytes()
         return apply
 
-    wanted = classes.join(shared.select("key").distinct(), "key").select("id", "key")
-    sets = cut_lineage(map_records(rows.join(wanted, "id"), ["key", "text"], store, "key binary, shingles binary",
-                                   max_chars=1_000_000).dropDuplicates(["key"]), "sets")
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        """The sets of the classes in pairs; only these texts are read again."""
+        wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct(), "number")
+        return cut_lineage(map_records(rows.join(wanted, "id"), ["number", "key", "text"], store, "key long, shingles binary",
+                                       max_chars=1_000_000), "sets")
 
     def verify():
         def apply(left, right, a, b):
@@ -178,6 +188,7 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
         return apply
 
     def with_sets(pairs: DataFrame) -> DataFrame:
+        sets = sets_of(pairs)
         return pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
 
     def compare():
@@ -192,11 +203,12 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
                     yield key, lead, linked, len(x), long, short, apart.view(np.int64).tolist()
         return apply
 
-    nearest = shared.where("key != lead").groupBy("key", "lead").count().groupBy("key").agg(
+    nearest = shared.where("key != lead").groupBy("key", "lead", "length").count().where(f"count * {LEAD_SHARE} >= length").groupBy("key").agg(
         F.max(F.struct("count", "lead")).alias("best"))
+    nearest = cut_lineage(nearest.select(F.col("key").alias("a"), F.col("best.lead").alias("b")), "nearest")
     led = cut_lineage(map_records(
-        with_sets(nearest.select(F.col("key").alias("a"), F.col("best.lead").alias("b"))), ["a", "b", "set_a", "set_b"], compare,
-        "key binary, lead binary, linked boolean, size int, long int, short int, apart array<long>"), "led")
+        with_sets(nearest), ["a", "b", "set_a", "set_b"], compare,
+        "key long, lead long, linked boolean, size int, long int, short int, apart array<long>"), "led")
 
     # Classes with the same lead, unless both are linked to it.
     spread = led.select("key", "lead", "linked", "size", "short", F.size("apart").alias("n"),
@@ -211,7 +223,7 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
         f"100 * (size + size_2 - differ) >= {percent} * (size + size_2 + differ)").select("key", "key_2")
 
     # Classes with different leads.
-    grouped = shared.drop("lead").join(led.select("key", F.col("lead").alias("team")), "key", "left").withColumn(
+    grouped = shared.drop("lead", "length").join(led.select("key", F.col("lead").alias("team")), "key", "left").withColumn(
         "team", F.coalesce("team", "key"))
     mixed = grouped.groupBy("shingle").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low != high")
     left = cut_lineage(grouped.join(mixed.select("shingle"), "shingle"), "open")
@@ -227,12 +239,12 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
         F.min(F.least("matches", "matches_2")).alias("matches"))
     # All common shingles up to the last one found are counted in n.
     pairs = pairs.where(f"n >= matches and {100 + percent} * (n + least(size - place, size_2 - place_2)) >= {enough}")
-    found = map_records(with_sets(pairs.select(F.col("key").alias("a"), F.col("key_2").alias("b"))), ["a", "b", "set_a", "set_b"], verify,
-                        "a binary, b binary")
+    pairs = cut_lineage(pairs.select(F.col("key").alias("a"), F.col("key_2").alias("b")), "pairs")
+    found = map_records(with_sets(pairs), ["a", "b", "set_a", "set_b"], verify, "a long, b long")
     links = led.where("linked").select(F.col("key").alias("a"), F.col("lead").alias("b")).union(alike).union(found)
 
-    components = connected_components(links).toDF("key", "component")
-    members = classes.join(components, "key").select("key", "component", "id")
+    components = connected_components(links).toDF("number", "component")
+    members = classes.join(components, "number").select("key", "component", "id")
     lowest = members.groupBy("component").agg(F.min("id").alias("lowest"))
     reached = classes.select("key", "id").join(members.join(lowest, "component").select("key", "lowest"), "key", "left")
     reached = reached.select("key", F.coalesce("lowest", "id").alias("lowest"))
