@@ -8,8 +8,8 @@ length with the lowest estimated cost, and a pair must share as many prefix shin
 demanding of the two asks for.
 
 Large groups of near copies share most shingles, the rarest included. Each class is therefore first
-compared with one lead, a class that all holders of a common prefix shingle agree on, if the two
-share enough of them. Classes close to
+compared with one lead, the most copied text that it shares prefix shingles with, if the two share
+enough of them. Classes close to
 the same lead are then matched by what sets them apart from it: two sets differ from each other just
 as their differences from the lead do, and these hold nothing that the whole group shares.
 """
@@ -154,12 +154,12 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
                                         f"id {id_type}, key binary, size int, matches int, prefix array<long>", max_chars=1_000_000), "shingles")
     known = described.where("key is not null and id is not null")
     # From here on a class goes by its number, half as long as the key of its set.
-    classes = cut_lineage(known.groupBy("key").agg(F.min("id").alias("id")).withColumn("number", F.monotonically_increasing_id()), "classes")
+    classes = cut_lineage(known.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("number", F.monotonically_increasing_id()), "classes")
     prefixes = known.join(classes, ["key", "id"]).dropDuplicates(["key", "id"]).select(
-        F.col("number").alias("key"), "size", "matches", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "shingle"))
-    leads = prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max("key").alias("lead"))
+        F.col("number").alias("key"), "copies", "size", "matches", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "shingle"))
+    leads = prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("copies", "key")).alias("lead"))
     shared = cut_lineage(prefixes.join(leads.where("n > 1"), "shingle").select(
-        "shingle", "key", "size", "matches", "length", (F.col("place") + 1).alias("place"), "lead"), "prefixes")
+        "shingle", "key", "size", "matches", "length", (F.col("place") + 1).alias("place"), F.col("lead.key").alias("lead")), "prefixes")
 
     def store():
         seen = set()
