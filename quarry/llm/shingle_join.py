@@ -17,6 +17,7 @@ as their differences from the lead do, and these hold nothing that the whole gro
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -226,13 +227,17 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
     grouped = shared.drop("lead", "length").join(led.select("key", F.col("lead").alias("team")), "key", "left").withColumn(
         "team", F.coalesce("team", "key"))
     mixed = grouped.groupBy("shingle").agg(F.min("team").alias("low"), F.max("team").alias("high")).where("low != high")
-    left = cut_lineage(grouped.join(mixed.select("shingle"), "shingle"), "open")
-    right = left.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("key", "size", "matches", "place", "team")])
-    teams = left.select("shingle", "team").distinct()
-    facing = teams.join(teams.withColumnRenamed("team", "team_2"), "shingle").where("team < team_2")
+    # Similar sets lie in the same band of sizes or in neighbouring ones, so only these meet.
+    band = F.floor(F.log("size") / (math.log(100 / percent) * 1.0001)) if percent < 100 else F.col("size")
+    left = cut_lineage(grouped.join(mixed.select("shingle"), "shingle").withColumn("band", band.cast("long")), "open")
+    right = left.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("key", "size", "matches", "place", "team", "band")])
+    teams = left.select("shingle", "team", "band").distinct()
+    others = teams.select("shingle", F.col("team").alias("team_2"), F.col("band").alias("band_2"), F.explode(
+        F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
+    facing = teams.join(others, ["shingle", "band"]).where("team < team_2")
     enough = f"{percent} * (size + size_2)"
     # What both sets can still share after a common shingle is bounded by the shorter rest.
-    pairs = left.join(facing, ["shingle", "team"]).join(right, ["shingle", "team_2"]).where(
+    pairs = left.join(facing, ["shingle", "team", "band"]).join(right, ["shingle", "team_2", "band_2"]).where(
         f"{100 + percent} * (least(place, place_2) + least(size - place, size_2 - place_2)) >= {enough}")
     pairs = pairs.groupBy("key", "key_2", "size", "size_2").agg(
         F.count(F.lit(1)).alias("n"), F.max("place").alias("place"), F.max("place_2").alias("place_2"),
