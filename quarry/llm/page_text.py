@@ -2,9 +2,11 @@
 
 Every element is hashed with all that it holds. Spark counts on how many different pages of a
 host each hash occurs; an element that recurs on many of them belongs to the site's template and
-is deleted with all its content, unless it lies in an article or holds most of a page's prose.
-Copies of a page, also with another title, date or menu, count as one page. Elements whose tag or name says that they are not part of the
-article (menus, adverts, comments and the like) go as well, so single pages are cleaned too.
+is deleted with all its content, in articles as well as around them. Paragraphs, headings and
+whatever holds a good part of a page's prose never count as template. Copies of a page, also with
+another title, date or menu, count as one page. Elements whose tag or name says that they are not
+part of the article (menus, adverts, comments and the like) go as well, so single pages are
+cleaned too.
 """
 
 from __future__ import annotations
@@ -36,17 +38,28 @@ _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th caption fi
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var".split())
 _NEVER = frozenset("nav header footer aside form button dialog head menu title object canvas audio video".split())
-#: Names of furniture. A compound such as "cookie-banner" counts if all its parts are such names or
-#: say only how a part is laid out; "has-sidebar" and "category-social" do not.
-_FURNITURE = frozenset("ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice newsletter popup "
-                       "modal nav navbar navigation menu breadcrumb breadcrumbs sidebar widget footer masthead site-header share "
+#: Names of furniture. They count alone and among words that say only how a part is laid out.
+_FURNITURE = frozenset("ad ads advert adverts advertisement sponsored promo banner cookie cookies consent gdpr notice newsletter popup "
+                       "modal nav navbar navigation menu breadcrumb breadcrumbs sidebar widget footer masthead share "
                        "sharing social pagination search complementary contentinfo".split())
-_OTHER_TEXTS = frozenset("comment comments disqus replies related recommended".split())
-_LAYOUT = frozenset("area bar block box button buttons container form icons inner items links list section slot unit wrapper".split())
+#: Of these, the names that also count after any other word, as in "google-ad" or "left-sidebar".
+_MAIN_WORDS = frozenset("ad ads advert adverts advertisement breadcrumb breadcrumbs footer menu nav navbar navigation newsletter notice "
+                        "pagination sidebar comment comments".split())
+_COMMENTS = frozenset("comment comments disqus replies".split())
+_LINKED = frozenset("related recommended teaser teasers".split())
+_NOT_THE_TEXT = _FURNITURE | _LINKED
+_LAYOUT = frozenset("area author bar block body bottom box button buttons container content form icons inner items left links list "
+                    "message meta right section slot text thread top unit wrap wrapper".split())
+#: Words that make a name tell of the elements around or the subject: "has-sidebar", "category-social".
+_ABOUT = frozenset("category format has hide is no show tag topic type with without".split())
+_SITE_HEADERS = frozenset(["header", "site-header", "main-header", "top-header"])
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | {"p", "blockquote", "pre"}
 #: Characters from which text outside paragraphs and headings counts as prose rather than a label.
 LONG_TEXT = 40
+#: An element in an article is counted for the template if it holds at most one in so many characters of the page's prose.
+SMALL_PART = 5
 
 
 class Element:
@@ -113,13 +126,16 @@ def hash_subtrees(root: Element) -> None:
 
 
 def _named(element: Element, kinds: frozenset[str]) -> bool:
-    """Whether one of the element's names as a whole is of these kinds."""
-    for name in element.names.lower().split():
-        if name in kinds:
-            return True
-        parts = set(re.split("[-_]+", name)) - {""}
-        if parts & kinds and parts <= _FURNITURE | _OTHER_TEXTS | _LAYOUT:
-            return True
+    """Whether one of the element's names says that it is of these kinds."""
+    for name in element.names.split():
+        parts = [p.lower() for p in _NAME_PART.findall(name)]
+        if not kinds.isdisjoint(parts) and _ABOUT.isdisjoint(parts):
+            if all(p in kinds or p in _LAYOUT or p in _FURNITURE for p in parts):
+                return True
+            while parts[-1] in _LAYOUT:
+                parts.pop()
+            if parts[-1] in kinds and parts[-1] in _MAIN_WORDS:
+                return True
     return False
 
 
@@ -149,25 +165,62 @@ def holds_most(element: Element, root: Element) -> bool:
 def mark_furniture(root: Element) -> None:
     """Mark what is not part of the article by its tag or names.
 
-    Articles and elements around most of the page's prose are never furniture, whatever their
-    names are. Comments and links to other articles can be longer than the article, so they count
-    as the main text only on pages without a paragraph elsewhere.
+    Articles are furniture only if they are comments or lead to other articles. Comments and
+    notices can be longer than the article. So an element around most of the page's prose is
+    spared in spite of its name only where nothing else can be the main text: in an article if
+    only headings would be left, outside if the page has no article. Comments outside an article
+    need both. Of an article's own header the headings stay.
     """
     weigh(root)
-    others = []
+    held, in_article = [], set()
     for element in elements(root):
-        if element.tag in _NEVER:
+        inside = element in in_article
+        if inside or element.tag == "article":
+            in_article.update(p for p in element.parts if type(p) is Element)
+        if inside and element.tag == "header":
+            element.parts = list(topmost(element, _HEADINGS))
+            element.furniture = not element.parts
+        elif element.tag in _NEVER:
             element.furniture = element.tag != "form" or not holds_most(element, root)
-        elif element.names and element.tag not in ("html", "body", "main", "article"):
-            if _named(element, _OTHER_TEXTS):
+        elif element.names and element.tag not in ("html", "body", "main"):
+            article = element.tag == "article"
+            comments = _named(element, _COMMENTS)
+            if article and not comments:
+                element.furniture = _named(element, _LINKED) and not holds_most(element, root)
+            elif comments or _named(element, _NOT_THE_TEXT) or (
+                    not inside and not _SITE_HEADERS.isdisjoint(element.names.lower().split())):
                 element.furniture = True
                 if holds_most(element, root):
-                    others.append(element)
-            elif _named(element, _FURNITURE):
-                element.furniture = not holds_most(element, root)
-    if others and all(e.tag in _HEADINGS for e in prose_elements(root)):
-        for element in others:
-            element.furniture = False
+                    held.append((element, inside, comments))
+    if held:
+        articles = list(topmost(root, ("article",)))
+        bare = all(e.tag in _HEADINGS for a in articles or [root] for e in prose_elements(a))
+        for element, inside, comments in held:
+            element.furniture = not (bare if inside else not articles and (bare or not comments))
+
+
+def topmost(root: Element, tags: Collection[str]) -> Iterator[Element]:
+    """The outermost elements of these tags below ``root`` and outside furniture, in page order."""
+    stack = [root]
+    while stack:
+        element = stack.pop()
+        if element.tag in tags:
+            yield element
+        else:
+            stack += [p for p in reversed(element.parts) if type(p) is Element and not p.furniture]
+
+
+def shown_prose(element: Element) -> int:
+    """The characters of prose in an element outside furniture."""
+    shown, queue = element.prose, [element]
+    for inner in queue:
+        for p in inner.parts:
+            if type(p) is Element:
+                if p.furniture:
+                    shown -= p.prose
+                else:
+                    queue.append(p)
+    return shown
 
 
 def prose_elements(root: Element) -> Iterator[Element]:
@@ -181,16 +234,11 @@ def prose_elements(root: Element) -> Iterator[Element]:
 
 
 def content_roots(root: Element) -> list[Element]:
-    """The page's articles, or else its main part, or else the whole page."""
-    for wanted in ("article", "main"):
-        roots, queue = [], [root]
-        while queue:
-            element = queue.pop(0)
-            if element.tag == wanted:
-                roots.append(element)
-            elif not element.furniture:
-                queue += [p for p in element.parts if type(p) is Element]
-        if roots:
+    """The page's articles, or else its main part, if most of its prose lies there; or the whole page."""
+    shown = shown_prose(root)
+    for tag in ("article", "main"):
+        roots = list(topmost(root, (tag,)))
+        if roots and 2 * sum(map(shown_prose, roots)) >= shown:
             return roots
     return [root]
 
@@ -198,22 +246,35 @@ def content_roots(root: Element) -> list[Element]:
 def site_parts(root: Element) -> list[Element]:
     """The elements that can be parts of the site's template, with their digests set.
 
-    Elements in articles, around most of the page's prose, or of prose themselves are the page's own.
+    Paragraphs, headings and the like are the page's own, as are elements around most of the
+    page's prose and, in articles, around more than a small part of it.
     """
-    found, queue = [], [root]
-    for element in queue:
+    found, queue = [], [(root, 2)]
+    for element, part in queue:
         for p in element.parts:
-            if type(p) is Element and not p.furniture and p.tag != "article":
-                queue.append(p)
-                if p.tag not in _INLINE and p.tag not in _PROSE and p.tag not in _VOID and p.tag != "main" and not holds_most(p, root):
+            if type(p) is Element and not p.furniture and p.tag not in _INLINE and p.tag not in _PROSE and p.tag not in _VOID:
+                inside = SMALL_PART if p.tag == "article" else part
+                queue.append((p, inside))
+                if p.tag not in ("article", "main") and (not p.prose or p.prose * inside < root.prose):
                     found.append(p)
     if found:
         hash_subtrees(root)
     return [e for e in found if e.digest]
 
 
-def blocks(element: Element, template: Collection[Element] = ()) -> Iterator[str]:
-    """The text blocks below an element in page order, without furniture and template parts."""
+def mark_template(root: Element, template: Collection[int]) -> None:
+    """Mark the elements of the site's template as furniture, unless nothing else has prose."""
+    hash_subtrees(root)
+    marked = [e for e in elements(root) if e.digest in template and not e.furniture]
+    for element in marked:
+        element.furniture = True
+    if root.prose and not shown_prose(root):
+        for element in marked:
+            element.furniture = not holds_most(element, root)
+
+
+def blocks(element: Element) -> Iterator[str]:
+    """The text blocks below an element in page order, without furniture."""
     inside = [iter([element])]
     text: list[str] = []
     while inside:
@@ -228,7 +289,7 @@ def blocks(element: Element, template: Collection[Element] = ()) -> Iterator[str
             text.append(part)
         elif part.tag in _VOID:
             text.append(" ")
-        elif part is element or not (part.furniture or part in template):
+        elif part is element or not part.furniture:
             inside.append(iter(part.parts if part.tag in _INLINE else ["\0", *part.parts, "\0"]))
 
 
@@ -238,8 +299,9 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
         return ""
     root = parse(page.replace("\0", " "))
     mark_furniture(root)
-    removed = {e for e in site_parts(root) if e.digest in template} if template else ()
-    return "\n\n".join(b for r in content_roots(root) for b in blocks(r, removed))
+    if template:
+        mark_template(root, template)
+    return "\n\n".join(b for r in content_roots(root) for b in blocks(r))
 
 
 def copy_keys(root: Element) -> list[int]:

@@ -34,6 +34,38 @@ def test_named_furniture_still_goes():
     assert main_text('<article><p>Short</p><div id="comments"><article><p>A much longer comment</p></article></div></article>') == "Short"
 
 
+def test_compound_names_go_however_long_their_text_is():
+    for names in ("user-comments", "reader-comments", "comment-body", "userComments", "comment-12", "site-footer", "main-menu",
+                  "gdpr-notice", "cookie-message", "google-ad", "ad-top", "left-sidebar"):
+        other = f'<div class="{names}"><p>Other words, longer than the text</p></div>'
+        assert main_text(f"<article><p>The text</p>{other}</article>") == "The text", names
+        assert main_text(f"<article><h1>Title</h1></article>{other}") == "Title", names
+        assert main_text(f"<article></article>{other}") == "", names
+    for names in ("page-with-sidebar", "no-comments", "tag-ads", "elementor-widget-text"):
+        assert main_text(f'<article><p>One</p><div class="{names}"><p>Two</p></div></article>') == "One\n\nTwo", names
+
+
+def test_the_main_text_lies_where_the_prose_is():
+    story = "<h1>Head</h1><p>The story of this page</p>"
+    assert main_text(f'{story}<article class="teaser"><p>Next</p></article>') == "Head\n\nThe story of this page"
+    assert main_text(f"{story}<article><p>Next</p></article>") == "Head\n\nThe story of this page\n\nNext"
+    assert main_text(f"<div>Day</div><div><article>{story}</article></div><article><p>Next</p></article>") == (
+        "Head\n\nThe story of this page\n\nNext")
+    assert main_text("<article><p>A</p><article class='comment'><p>A longer comment</p></article></article>") == "A"
+    assert main_text("<header><h1>Site</h1></header><article><header><h1>Head</h1><i>By X</i></header><p>A</p></article>") == "Head\n\nA"
+
+
+def test_only_the_site_template_cleans_these_articles(spark):
+    box = "<div><h3>Weekly</h3><div>Read <a href='/w'>our letter</a></div></div><table><tr><td>Call 12</table>"
+    rows = [(i, f"https://a.example/{i}", f"<article><h1>Title {i}</h1><p>{f'Own text {i}. ' * 20}</p>{box}<div><p>End {i}</p></div></article>")
+            for i in range(20)]
+    rows.append((20, "https://a.example/short", f"<article><p>Hi</p>{box}</article>"))
+    rows.append((21, "https://b.example/alone", f"<article><p>Hi</p>{box}</article>"))
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(texts[i] == f"Title {i}\n\n" + " ".join([f"Own text {i}."] * 20) + f"\n\nEnd {i}" for i in range(20))
+    assert texts[20] == "Hi" and texts[21] == "Hi\n\nWeekly\n\nRead our letter\n\nCall 12"
+
+
 def test_recurring_subtrees_go_but_copied_articles_stay(spark):
     rows = [(i, f"https://a.example/{i}", f"<body><div><i>Welcome to A</i> <div>Login</div></div><div><p>Text {i}</p><p>Same words</p></div>")
             for i in range(20)]
