@@ -101,6 +101,9 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
         "whole array<long>", max_chars=1_000_000), "segments")
     single = found.select("id", "key", F.explode(F.arrays_zip("first", "windows", "anchor", "whole")).alias("s")).select(
         "id", "key", "s.*")
+    # Most anchors occur once, and no window of theirs can repeat.
+    again = found.select(F.explode("anchor").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    single = cut_lineage(single.join(again, "anchor", "left_semi"), "recurring")
     distinct = cut_lineage(single.groupBy("anchor", "whole").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "id", "first", "windows")).alias("at")), "distinct")
     # Segments that occur again as a whole.
@@ -145,8 +148,8 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
 
     counted = map_records(pieces.where(F.col("different") > MOST_SEGMENTS), ["key", "first", "windows", "copies", "piece"], windows,
                           "key binary, first int, copies long, window binary", max_chars=100_000)
-    again = counted.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    often = counted.join(again, "window").select("key", "first", (F.col("first") + 1).alias("last"))
+    repeated = counted.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    often = counted.join(repeated, "window").select("key", "first", (F.col("first") + 1).alias("last"))
     return whole.union(partly).union(often).distinct().groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
 
