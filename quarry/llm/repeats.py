@@ -98,12 +98,12 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
     id_type = rows.schema["id"].dataType.simpleString()
     found = cut_lineage(map_records(
         rows, ["id", "key", "text"], cut, f"id {id_type}, key binary, first array<int>, windows array<int>, anchor array<long>, "
-        "whole array<long>", max_chars=1_000_000), "segments")
-    single = found.select("id", "key", F.explode(F.arrays_zip("first", "windows", "anchor", "whole")).alias("s")).select(
-        "id", "key", "s.*")
-    # Most anchors occur once, and no window of theirs can repeat.
+        "whole array<long>", max_chars=1_000_000).withColumn("number", F.monotonically_increasing_id()), "segments")
+    single = found.select("number", F.explode(F.arrays_zip("first", "windows", "anchor", "whole")).alias("s")).select("number", "s.*")
+    # Most anchors occur once, and no window of theirs can repeat. Only the others take their text's id and key along.
     again = found.select(F.explode("anchor").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = cut_lineage(single.join(again, "anchor", "left_semi"), "recurring")
+    single = single.join(again, "anchor", "left_semi").join(found.select("number", "id", "key"), "number").drop("number")
+    single = cut_lineage(single, "recurring")
     distinct = cut_lineage(single.groupBy("anchor", "whole").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "id", "first", "windows")).alias("at")), "distinct")
     # Segments that occur again as a whole.
