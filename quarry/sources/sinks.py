@@ -19,6 +19,8 @@ from quarry.sources.lineage import new_load_id
 from quarry.sources.tables import path_exists
 
 LOG = "_load_log"
+#: Rows that one task sorts for a clustered layout, about.
+SORTED_ROWS = 500_000
 
 
 class LoadRejected(RuntimeError):
@@ -103,9 +105,10 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_by: li
     each file, so Parquet min/max statistics let a filter on the cluster keys skip row groups.
 
     Rows are range-partitioned on (partition, cluster keys): every task writes a few
-    contiguous day folders, and a day with many trips is spread over several tasks.
+    contiguous day folders, and a day with many trips is spread over several tasks. The rows are
+    counted first, so that larger tables get more tasks rather than larger ones.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")), -(-df.count() // SORTED_ROWS))
     (df.repartitionByRange(n, partition_col, *cluster_by)
        .sortWithinPartitions(partition_col, *cluster_by)
        .write.mode("overwrite").partitionBy(partition_col).parquet(path))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans.taxi import backtest, base, demand, models, study
+from quarry.sources import sinks
 from quarry.sources.sinks import read_clustered, write_clustered
 from quarry.streaming import flow
 
@@ -28,6 +29,15 @@ def test_clustered_layout_prunes_and_matches(spark, sf_mid):
     assert all(r.equal for r in eq)
 
 
+def test_larger_layouts_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "SORTED_ROWS", 50)
+    path = tempfile.mkdtemp(prefix="layout-test-") + "/clustered"
+    rows = spark.range(2000).select((F.col("id") % 2).alias("day"), F.col("id").alias("zone"))
+    write_clustered(rows, path, "day", ["zone"])
+    stored = spark.read.parquet(path).groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
+    assert stored[0] == 2000 and stored[1] < 200
+
+
 def test_base_filter_reaches_scan(spark, sf_mid):
     trips = spark.read.parquet(os.path.join(sf_mid, "taxi_trips.parquet"))
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
