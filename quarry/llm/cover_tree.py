@@ -6,17 +6,20 @@ node knowing how far its furthest vector really lies. Two nodes can hold a link
 centres are no further apart than both radii plus the threshold, so whole node pairs are
 discarded at once, first between blocks and then level by level inside block pairs. What is left
 is compared exactly.
+
+Blocks travel in strips, and a task compares all blocks of two strips. A tree is thus sent once
+for each strip that it meets, not once for each block.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -25,60 +28,76 @@ from quarry.session import cut_lineage
 
 #: Vectors in a block, about.
 BLOCK = 2048
+#: Vectors in a strip, about. A task holds two strips.
+STRIP = 64 * BLOCK
 #: Slack for rounding in the bounds, which only discard; links are decided exactly.
 SLACK = 1e-6
-
-
-@dataclass
-class Node:
-    """``points`` are all vectors below the node; ``radius`` is the distance of the furthest."""
-
-    centre: int
-    radius: float
-    points: np.ndarray
-    children: list["Node"] = field(default_factory=list)
+#: The same for cosines in single precision.
+SINGLE_SLACK = 1e-4
 
 
 @dataclass
 class CoverTree:
-    """A cover tree over the unit vectors of ``vectors``."""
+    """A cover tree over the directions of ``vectors``, its nodes numbered from the root.
+
+    Node k holds the vectors ``order[first[k]:last[k]]``, of which the furthest lies at ``radius[k]``
+    from the vector ``centre[k]``. Its children are the nodes from ``down[k]`` to before ``up[k]``.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
-    unit: np.ndarray
-    root: Node
+    order: np.ndarray
+    centre: np.ndarray
+    radius: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    down: np.ndarray
+    up: np.ndarray
+
+    def points(self, node: int) -> np.ndarray:
+        return self.order[self.first[node]:self.last[node]]
+
+    def below(self, node: int) -> np.ndarray:
+        """The children of a node, or itself if it has none."""
+        return np.arange(self.down[node], self.up[node]) if self.up[node] else np.array([node])
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_radius: float) -> CoverTree:
     """Cover the vectors by balls of radius 1, 1/2, 1/4 ... down to ``leaf_radius``."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    root = Node(0, float(_distances(unit, 0, np.arange(len(unit))).max()), np.arange(len(unit)))
-    level, radius = [root], 1.0
+    unit = unit_vectors(vectors)
+    apart = np.sqrt(np.maximum(2 - 2 * (unit @ unit.T), 0))
+    np.fill_diagonal(apart, 0)
+    order = np.arange(len(unit), dtype=np.int32)
+    nodes = [[0, apart[0].max(), 0, len(unit), 0, 0]]  # centre, radius, first, last, down, up
+    level, radius = [0], 1.0
     while level and radius >= leaf_radius:
         below = []
-        for node in level:
-            if node.radius <= radius:  # the ball is already this small: it stands for the next level too
-                below += [node] if node.radius > leaf_radius else []
+        for at in level:
+            centre, reach, start, end = nodes[at][:4]
+            if reach <= radius:  # the ball is already this small: it stands for the next level too
+                below += [at] if reach > leaf_radius else []
                 continue
-            left, centre = node.points, node.centre
-            away = _distances(unit, centre, left)
-            while True:
+            left, nodes[at][4] = order[start:end].copy(), len(nodes)
+            while len(left):
+                away = apart[centre, left]
                 inside = away <= radius
-                child = Node(centre, float(away[inside].max()), left[inside])
-                node.children.append(child)
-                if child.radius > leaf_radius:
-                    below.append(child)
-                left = left[~inside]
-                if not len(left):
-                    break
-                centre = int(left[0])
-                away = _distances(unit, centre, left)
+                held, left = left[inside], left[~inside]
+                order[start:start + len(held)] = held
+                nodes.append([centre, away[inside].max(), start, start + len(held), 0, 0])
+                if nodes[-1][1] > leaf_radius:
+                    below.append(len(nodes) - 1)
+                start += len(held)
+                centre = left[0] if len(left) else centre
+            nodes[at][5] = len(nodes)
         level, radius = below, radius / 2
-    return CoverTree(ids, vectors, unit, root)
-
-
-def _distances(unit: np.ndarray, centre: int, points: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * (unit[points] @ unit[centre]), 0))
+    centre, reach, *places = zip(*nodes)
+    return CoverTree(ids, vectors, order, np.array(centre, np.int32), np.array(reach, np.float64),
+                     *[np.array(p, np.int32) for p in places])
 
 
 def linked_pairs(left: CoverTree, right: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -86,33 +105,44 @@ def linked_pairs(left: CoverTree, right: CoverTree, cosine: float) -> tuple[np.n
 
     For a tree with itself, each pair is found in both orders, and each vector with itself.
     """
-    reach = math.sqrt(2 - 2 * cosine) + SLACK
+    reach = np.float32(math.sqrt(2 - 2 * cosine) + SLACK)
     found_left, found_right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    queue = [(left.root, right.root)]
+    x, y = left.vectors.astype(np.float64), right.vectors.astype(np.float64)
+    x_norm, y_norm = np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)
+    x_unit, y_unit = (x / x_norm[:, None]).astype(np.float32), (y / y_norm[:, None]).astype(np.float32)
+    x_radius, y_radius = left.radius.astype(np.float32), right.radius.astype(np.float32) + reach
+    leaf_a, leaf_b = left.up == 0, right.up == 0
+    single_a, single_b = leaf_a & (left.last - left.first == 1), leaf_b & (right.last - right.first == 1)
+    queue = [(np.array([0]), np.array([0]))]
     while queue:
-        a, b = queue.pop()
-        if not a.children and not b.children:
-            x, y = left.vectors[a.points], right.vectors[b.points]
-            similar = (x @ y.T) / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)) >= cosine
-            i, j = np.nonzero(similar)
-            found_left.append(a.points[i])
-            found_right.append(b.points[j])
-            continue
-        down_a, down_b = a.children or [a], b.children or [b]
-        apart = np.sqrt(np.maximum(2 - 2 * left.unit[[n.centre for n in down_a]] @ right.unit[[n.centre for n in down_b]].T, 0))
-        bound = np.add.outer([n.radius for n in down_a], [n.radius for n in down_b]) + reach
-        near_a, near_b = np.nonzero(apart <= bound)
-        single_a = np.array([not n.children and len(n.points) == 1 for n in down_a])
-        single_b = np.array([not n.children and len(n.points) == 1 for n in down_b])
+        some_a, some_b = queue.pop()
+        # Centres no further apart than both radii and the threshold: 2 - 2 * cosine <= bound ** 2.
+        bound = np.add.outer(x_radius[some_a], y_radius[some_b])
+        bound *= bound
+        bound *= np.float32(0.5)
+        bound += x_unit[left.centre[some_a]] @ y_unit[right.centre[some_b]].T
+        near_a, near_b = np.divmod(np.flatnonzero(bound >= 1 - SINGLE_SLACK), len(some_b))
+        near_a, near_b = some_a[near_a], some_b[near_b]
         alone = single_a[near_a] & single_b[near_b]
-        i = np.array([n.centre for n in down_a])[near_a[alone]]
-        j = np.array([n.centre for n in down_b])[near_b[alone]]
+        i, j = left.centre[near_a[alone]], right.centre[near_b[alone]]
         for at in range(0, len(i), 100_000):
-            x, y = left.vectors[i[at:at + 100_000]], right.vectors[j[at:at + 100_000]]
-            similar = (x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)) >= cosine
-            found_left.append(i[at:at + 100_000][similar])
-            found_right.append(j[at:at + 100_000][similar])
-        queue += [(down_a[p], down_b[q]) for p, q in zip(near_a[~alone], near_b[~alone])]
+            p, q = i[at:at + 100_000], j[at:at + 100_000]
+            similar = (x[p] * y[q]).sum(axis=1) / (x_norm[p] * y_norm[q]) >= cosine
+            found_left.append(p[similar])
+            found_right.append(q[similar])
+        near_a, near_b = near_a[~alone], near_b[~alone]
+        wide_a, wide_b = ~leaf_a[near_a], ~leaf_b[near_b]
+        for a, b in zip(near_a[~wide_a & ~wide_b], near_b[~wide_a & ~wide_b]):
+            p, q = left.points(a), right.points(b)
+            i, j = np.nonzero((x[p] @ y[q].T) / np.outer(x_norm[p], y_norm[q]) >= cosine)
+            found_left.append(p[i])
+            found_right.append(q[j])
+        # A node goes down together with all nodes that it may be linked with.
+        for a in np.unique(near_a[wide_a]):
+            queue.append((left.below(a), np.concatenate([right.below(b) for b in near_b[near_a == a]])))
+        only_b = wide_b & ~wide_a
+        for b in np.unique(near_b[only_b]):
+            queue.append((near_a[only_b & (near_b == b)], right.below(b)))
     return np.concatenate(found_left), np.concatenate(found_right)
 
 
@@ -129,6 +159,25 @@ def smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
             return low
 
 
+def meeting_strips(trees: DataFrame, cosine: float) -> DataFrame:
+    """The pairs of strips (``strip``, ``strip_2``) that may hold links, with the blocks that each
+    pair needs and the strip of each block (``own``).
+
+    ``trees`` has a row for each block: ``label``, ``size``, ``block``, ``vectors`` (their number),
+    ``centre`` and ``radius``. A strip takes blocks in their order, in which near ones are neighbours.
+    """
+    group = ["label", "size"]
+    before = F.sum("vectors").over(Window.partitionBy(*group).orderBy("block")) - F.col("vectors")
+    balls = trees.select(*group, "block", "centre", "radius", F.floor(before / STRIP).alias("strip"))
+    other = balls.select(*group, *[F.col(c).alias(f"{c}_2") for c in ("block", "centre", "radius", "strip")])
+    apart = F.sqrt(F.aggregate(F.zip_with("centre", "centre_2", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
+    near = balls.join(other, group).where((F.col("block") <= F.col("block_2")) & (
+        apart <= F.col("radius") + F.col("radius_2") + math.sqrt(2 - 2 * cosine) + SLACK))
+    strips = [*group, "strip", "strip_2"]
+    return near.select(*strips, "block", F.col("strip").alias("own")).union(
+        near.select(*strips, "block_2", "strip_2")).distinct()
+
+
 def near_vectors(df: DataFrame, cosine: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
                  label_col: str = "label") -> DataFrame:
     """Link vectors of equal label whose cosine reaches the threshold.
@@ -145,54 +194,63 @@ def near_vectors(df: DataFrame, cosine: float = 0.98, id_col: str = "vec_id", ve
 
     # Near vectors share the signs of their sums over ever smaller parts; groups with more rows
     # use more signs. Cells that stay large, such as thousands of copies, are dealt out by id.
-    total = usable.groupBy(*group).agg(F.greatest(F.lit(0), F.ceil(F.log2(F.count(F.lit(1)) / BLOCK))).cast("int").alias("signs"))
+    # Both counts are stored, so that Spark knows how small they are and leaves the vectors in place.
+    total = cut_lineage(usable.groupBy(*group).agg(
+        F.greatest(F.lit(0), F.ceil(F.log2(F.count(F.lit(1)) / BLOCK))).cast("int").alias("signs")), "groups")
     sign = F.transform(F.sequence(F.lit(1), F.col("signs")), lambda i: F.aggregate(
         F.transform("vector", lambda x, at: F.when(F.xxhash64(at, i) % 2 == 0, x).otherwise(-x).cast("double")), F.lit(0.0),
         lambda s, x: s + x) > 0)
     celled = usable.join(total, group).withColumn("cell", F.when(F.col("signs") > 0, F.concat_ws("", F.transform(
         sign, lambda s: F.when(s, "1").otherwise("0")))).otherwise(""))
-    parts = celled.groupBy(*group, "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    parts = cut_lineage(celled.groupBy(*group, "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts")), "cells")
     blocks = celled.join(parts, [*group, "cell"]).withColumn(
         "block", F.concat_ws("/", "cell", F.pmod(F.xxhash64("id"), "parts")))
     leaf = math.sqrt(2 - 2 * cosine) / 4
 
+    number = np.float32 if df.schema[vector_col].dataType.elementType.typeName() == "float" else np.float64
+
     def index(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree = build_tree(pdf.id.to_numpy(), to_matrix(pdf.vector), leaf)
-        return pd.DataFrame([(pdf.label.iloc[0], pdf["size"].iloc[0], pdf.block.iloc[0], tree.unit[0].tolist(),
-                              tree.root.radius, pickle.dumps(tree))])
+        tree = build_tree(pdf.id.to_numpy(), to_matrix(pdf.vector).astype(number), leaf)
+        return pd.DataFrame([(pdf.label.iloc[0], pdf["size"].iloc[0], pdf.block.iloc[0], len(pdf),
+                              unit_vectors(tree.vectors[:1])[0].tolist(), tree.radius[0], pickle.dumps(tree))])
 
     label_type = rows.schema["label"].dataType.simpleString()
     trees = cut_lineage(blocks.select("id", "vector", *group, "block").groupBy(*group, "block").applyInPandas(
-        index, f"label {label_type}, size int, block string, centre array<double>, radius double, tree binary"), "trees")
+        index, f"label {label_type}, size int, block string, vectors long, centre array<double>, radius double, tree binary"), "trees")
 
-    balls = trees.select(*group, "block", "centre", "radius")
-    other = balls.select(*group, *[F.col(c).alias(f"{c}_2") for c in ("block", "centre", "radius")])
-    apart = F.sqrt(F.aggregate(F.zip_with("centre", "centre_2", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
-    near = balls.join(other, group).where((F.col("block") <= F.col("block_2")) & (
-        apart <= F.col("radius") + F.col("radius_2") + math.sqrt(2 - 2 * cosine) + SLACK)).select(*group, "block", "block_2")
-    pairs = near.join(trees.select(*group, "block", "tree"), [*group, "block"]).join(
-        trees.select(*group, F.col("block").alias("block_2"), F.col("tree").alias("tree_2")), [*group, "block_2"])
-
-    def compare(batches):
-        for pdf in batches:
-            for first, second, same in zip(pdf.tree, pdf.tree_2, pdf.same):
-                left = pickle.loads(first)
-                right = left if same else pickle.loads(second)
-                i, j = linked_pairs(left, right, cosine)
-                if same:
+    meeting = cut_lineage(meeting_strips(trees, cosine), "strips")
+    strips = [*group, "strip", "strip_2"]
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        held = [pickle.loads(tree) for tree in pdf.tree]
+        names, ids = np.unique(np.concatenate([tree.ids for tree in held]), return_inverse=True)
+        n, low = np.zeros(len(ids), np.int64), np.arange(len(names))
+        places = np.split(np.arange(len(ids)), np.cumsum([len(tree.ids) for tree in held])[:-1])
+        same = pdf.strip.iloc[0] == pdf.strip_2.iloc[0]
+        for a in np.flatnonzero(pdf.own == pdf.strip):
+            # Many links of two trees shrink to one for each vector before they meet other trees' links.
+            stars = [(np.arange(len(names)), low)]
+            for b in np.flatnonzero(pdf.own == pdf.strip_2):
+                if same and b < a:
+                    continue
+                i, j = linked_pairs(held[a], held[b], cosine)
+                if a == b:
                     i, j = i[i != j], j[i != j]
-                    ids, n = left.ids, np.bincount(i, minlength=len(left.ids))
+                    at = places[a]
+                    n[at] += np.bincount(i, minlength=len(at))
                 else:
-                    ids = np.concatenate([left.ids, right.ids])
-                    n = np.concatenate([np.bincount(i, minlength=len(left.ids)), np.bincount(j, minlength=len(right.ids))])
-                    j = j + len(left.ids)
-                linked = n > 0
-                yield pd.DataFrame({"id": ids[linked], "n": n[linked], "low": smallest_reachable(ids, i, j)[linked]})
-
-    # One pair of trees at a time reaches a task's Python process.
-    compared = pairs.select("tree", "tree_2", (F.col("block") == F.col("block_2")).alias("same")).repartition(
-        max(8, trees.count()))
-    links = cut_lineage(compared.mapInPandas(compare, f"id {id_type}, n long, low {id_type}"), "near")
+                    n[places[a]] += np.bincount(i, minlength=len(places[a]))
+                    n[places[b]] += np.bincount(j, minlength=len(places[b]))
+                    at, j = np.concatenate([places[a], places[b]]), j + len(places[a])
+                if len(i):
+                    stars.append((ids[at], smallest_reachable(ids[at], i, j)))
+            if len(stars) > 1:
+                low = smallest_reachable(np.arange(len(names)), *map(np.concatenate, zip(*stars)))
+        return pd.DataFrame({"id": names[ids], "n": n, "low": names[low[ids]]})[n > 0]
+
+    compared = meeting.join(trees.select(*group, "block", "tree"), [*group, "block"]).repartition(
+        max(8, 2 * meeting.select(*strips).distinct().count()), *strips)
+    links = cut_lineage(compared.groupBy(*strips).applyInPandas(compare, f"id {id_type}, n long, low {id_type}"), "near")
     components = connected_components(links.select("id", "low"))
     counts = links.groupBy("id").agg(F.sum("n").alias("n_links"))
     component = F.coalesce("component", "id")

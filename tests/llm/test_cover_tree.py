@@ -20,6 +20,7 @@ def brute_force(rows, cosine):
 
 def test_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(cover_tree, "BLOCK", 40)
+    monkeypatch.setattr(cover_tree, "STRIP", 100)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 8))
     rows = [(i, (centres[rng.integers(40)] * rng.uniform(0.5, 2) + rng.normal(size=8) * 0.08 * rng.integers(0, 3)).tolist(),
@@ -33,6 +34,14 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert near_vectors(df.limit(0)).count() == 0
 
 
+def test_a_block_travels_once_for_each_strip_that_it_meets(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "STRIP", 100)
+    blocks = [(1, 2, f"{i:02}", 10, [1.0, 0.0], 1.0) for i in range(40)]
+    trees = spark.createDataFrame(blocks, "label int, size int, block string, vectors long, centre array<double>, radius double")
+    sent = cover_tree.meeting_strips(trees, 0.98).groupBy("block").count().collect()
+    assert [r["count"] for r in sent] == [4] * 40
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
