@@ -2,9 +2,10 @@
 
 Both tokenizers cut the same bytes, so two tokens are linked where their byte ranges overlap. How
 often each pair of token ids is linked in the whole corpus tells which tokens stand for each
-other. A first pass over the documents counts the pairs of every task. The distinct pairs get a
-minimal perfect hash, and the tasks' counts are added up as a tree of dense vectors indexed by it.
-A second pass aligns the documents again and looks the counts up, comparing the stored keys.
+other. Both encodings of every document are stored, since encoding is most of the work. A first pass
+over them counts the pairs of every task. The distinct pairs get a minimal perfect hash, and the
+tasks' counts are added up as a tree of dense vectors indexed by it. A second pass links the tokens
+again and looks the counts up, comparing the stored keys.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -77,15 +77,18 @@ class Aligner:
         names = [str(i) for i in range(max(len(self.first_sizes), len(self.second_sizes)))]
         self.names = np.array([n + mark for mark in (",", "|", ";") for n in names], object)
 
-    def align(self, texts: list[str | None]) -> Aligned:
-        """Texts that the second vocabulary doesn't give back unchanged have no tokens."""
-        firsts, seconds = [], []
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
+        """Each text's ids in both vocabularies, two bytes an id. Texts that the second vocabulary
+        doesn't give back unchanged have no tokens."""
         for text, pieces in zip(texts, self.pieces_encoder.encode([t or "" for t in texts], num_threads=1)):
             spaced = f" {text or ''}"
             whole = bool(text) and b"".join(map(self.piece_bytes.__getitem__, pieces)) == spaced.encode()
-            firsts.append(self.bytes_encoder.encode(spaced) if whole else [])
-            seconds.append(pieces if whole else [])
-        first, second = (np.fromiter(chain.from_iterable(many), np.int64, sum(map(len, many))) for many in (firsts, seconds))
+            both = (self.bytes_encoder.encode(spaced), pieces) if whole else ((), ())
+            yield tuple(np.array(ids, np.uint16).tobytes() for ids in both)
+
+    def align(self, firsts: list[bytes], seconds: list[bytes]) -> Aligned:
+        """Link the tokens of encoded texts."""
+        first, second = (np.frombuffer(b"".join(many), np.uint16).astype(np.int64) for many in (firsts, seconds))
         first_ends, second_ends = self.first_sizes[first].cumsum(), self.second_sizes[second].cumsum()
         size = int(first_ends[-1]) if len(first) else 0
         ends = np.zeros(size, np.uint8)
@@ -94,7 +97,7 @@ class Aligner:
         at = np.flatnonzero(ends)
         marks = ends[at].astype(np.int64)
         links = first[np.cumsum(marks & 1) - (marks & 1)] << 16 | second[np.cumsum(marks >> 1) - (marks >> 1)]
-        first_until, second_until = (np.cumsum([len(ids) for ids in many]) for many in (firsts, seconds))
+        first_until, second_until = (np.cumsum([len(ids) // 2 for ids in many]) for many in (firsts, seconds))
         text_ends = np.concatenate([[0], first_ends])[first_until]
         return Aligned(first, second, links, marks, first_until, second_until, np.searchsorted(at, text_ends))
 
@@ -122,7 +125,17 @@ def _added(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return every[starts], np.add.reduceat(count, starts)
 
 
-def task_pair_counts(docs: DataFrame, folder: str, text_col: str = "text") -> DataFrame:
+def encode_both(df: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Store the ids of every text in both vocabularies: ``id, first, second``."""
+    def make():
+        aligner = Aligner(folder)
+        return lambda ids, texts: ((i, *encoded) for i, encoded in zip(ids, aligner.encode(texts)))
+
+    id_type = df.schema[id_col].dataType.simpleString()
+    return cut_lineage(map_records(df, [id_col, text_col], make, f"id {id_type}, first binary, second binary", max_chars=1_000_000), "encoded")
+
+
+def task_pair_counts(encoded: DataFrame, folder: str) -> DataFrame:
     """How often the texts of each task link each pair of ids: ``task, pair, links``."""
     def make():
         aligner, task = Aligner(folder), TaskContext.get().partitionId()
@@ -135,8 +148,8 @@ def task_pair_counts(docs: DataFrame, folder: str, text_col: str = "text") -> Da
                 pairs.clear(), counts.clear()
                 yield task, every, count
 
-        def apply(texts):
-            every, count = np.unique(aligner.align(texts).links.astype(np.uint32), return_counts=True)
+        def apply(firsts, seconds):
+            every, count = np.unique(aligner.align(firsts, seconds).links.astype(np.uint32), return_counts=True)
             if len(every):
                 pairs.append(every.astype(np.int64)), counts.append(count)
             if len(pairs) > 1 and sum(map(len, pairs)) > HELD_PAIRS:
@@ -148,7 +161,7 @@ def task_pair_counts(docs: DataFrame, folder: str, text_col: str = "text") -> Da
         apply.finish = flush
         return apply
 
-    counted = map_records(docs, [text_col], make, "task int, pair array<long>, links array<long>", max_chars=1_000_000)
+    counted = map_records(encoded, ["first", "second"], make, "task int, pair array<long>, links array<long>", max_chars=1_000_000)
     return cut_lineage(counted, "task-pairs").select("task", F.inline(F.arrays_zip("pair", "links")))
 
 
@@ -211,9 +224,9 @@ class PairCounts:
         return np.where((number >= 0) & (self.keys[number] == pairs), self.counts[number], 0)
 
 
-def _count_tables(docs: DataFrame, folder: str, text_col: str) -> Iterator[PairCounts]:
+def _count_tables(encoded: DataFrame, folder: str) -> Iterator[PairCounts]:
     """The counts of all pairs in tables of about ``TABLE_PAIRS``, one at a time."""
-    counted = task_pair_counts(docs, folder, text_col)
+    counted = task_pair_counts(encoded, folder)
     hashes, blocks = hash_pairs(counted)
     rows = cut_lineage(hashes.join(sum_counts(counted, hashes, blocks), "block"), "pair-counts")
     step = max(1, TABLE_PAIRS // BLOCK_PAIRS)
@@ -237,24 +250,25 @@ def align_tokens(df: DataFrame, folder: str, id_col: str = "doc_id", text_col: s
     id_type = df.schema[id_col].dataType.simpleString()
     best = np.zeros(1 << 16, np.int64)
     tables = []
-    for table in _count_tables(df, folder, text_col):
+    encoded = encode_both(df, folder, id_col, text_col)
+    for table in _count_tables(encoded, folder):
         np.maximum.at(best, table.keys & 0xFFFF, table.counts)
         tables.append(spark.sparkContext.broadcast(table))
     highest = spark.sparkContext.broadcast(best)
-    rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(F.lit(0).cast("long").alias(c) for c in ("n_best", "count_sum")))
+    rows = encoded.select("*", *(F.lit(0).cast("long").alias(c) for c in ("n_best", "count_sum")))
 
     def make(table, last: bool):
         aligner = Aligner(folder)
 
-        def apply(ids, texts, n_best, count_sum):
-            aligned = aligner.align(texts)
+        def apply(ids, firsts, seconds, n_best, count_sum):
+            aligned = aligner.align(firsts, seconds)
             counts = table.value.look_up(aligned.links)
             is_best = (counts > 0) & (counts == highest.value[aligned.links & 0xFFFF])
             until = [0, *aligned.links_until.tolist()]
             sums = [np.concatenate([[0], np.cumsum(x)])[until] for x in (is_best, counts)]
             n_best, count_sum = (np.add(known, np.diff(x)).tolist() for known, x in zip((n_best, count_sum), sums))
             if not last:
-                return zip(ids, texts, n_best, count_sum)
+                return zip(ids, firsts, seconds, n_best, count_sum)
             n_groups = np.concatenate([[0], np.cumsum(aligned.marks == 3)])[until]
             sizes = (np.diff(x, prepend=0).tolist() for x in (aligned.first_until, aligned.second_until, n_groups[1:], aligned.links_until))
             return zip(ids, *sizes, n_best, count_sum, aligner.groups(aligned))
@@ -263,7 +277,7 @@ def align_tokens(df: DataFrame, folder: str, id_col: str = "doc_id", text_col: s
 
     for table in tables[:-1]:
         rows = cut_lineage(map_records(rows, rows.columns, lambda table=table: make(table, False),
-                                       f"id {id_type}, text string, n_best long, count_sum long", max_chars=1_000_000), "aligned")
+                                       f"id {id_type}, first binary, second binary, n_best long, count_sum long", max_chars=1_000_000), "aligned")
     return map_records(rows, rows.columns, lambda: make(tables[-1], True),
                        f"`{id_col}` {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string",
                        max_chars=1_000_000)

@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from quarry.llm import alignment
-from quarry.llm.alignment import align_tokens
+from quarry.llm.alignment import align_tokens, encode_both
 from quarry.llm.perfect_hash import PerfectHash, build_block
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -67,6 +67,13 @@ def test_equals_comparing_all_ranges(spark, monkeypatch):
     assert sorted(map(tuple, align_tokens(df, FOLDER).collect())) == expected
 
 
+def test_encodings_are_stored_for_later_passes(spark):
+    texts = ["the same text", None, "a▁b", "straße <s>"]
+    stored = encode_both(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), FOLDER)
+    got = [tuple(np.frombuffer(ids, np.uint16).tolist() for ids in (r["first"], r["second"])) for r in stored.orderBy("id").collect()]
+    assert got == [(a, b) for a, b, *_ in aligned_one_by_one(texts)]
+
+
 def test_no_texts(spark):
     df = spark.createDataFrame([(1, None), (1, "")], "doc_id long, text string")
     assert [tuple(r) for r in align_tokens(df, FOLDER).collect()] == [(1, 0, 0, 0, 0, 0, 0, "")] * 2
