@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.jobs import taxi as jobs
 from quarry.plans.taxi import backtest, base, demand, models, study
 from quarry.sources import sinks
 from quarry.sources.sinks import read_clustered, write_clustered
@@ -38,6 +39,12 @@ def test_larger_layouts_are_sorted_by_more_tasks(spark, monkeypatch):
     assert stored[0] == 2000 and stored[1] < 200
 
 
+def test_layouts_sorted_by_many_tasks_are_equal(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(sinks, "SORTED_ROWS", 50)
+    measures = jobs.layout_equality(spark, sf_small).collect()
+    assert len(measures) == 4 and all(r.equal and r.plain_value > 0 for r in measures)
+
+
 def test_base_filter_reaches_scan(spark, sf_mid):
     trips = spark.read.parquet(os.path.join(sf_mid, "taxi_trips.parquet"))
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
