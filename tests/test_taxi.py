@@ -146,7 +146,8 @@ def test_scores_of_every_trip(spark, sf_mid):
     assert sums[0] == pytest.approx(sums[1])
 
 
-def test_study_keeps_its_steps(spark, sf_mid):
+def test_study_keeps_its_steps(spark, sf_mid, monkeypatch):
+    monkeypatch.setattr(sinks, "SORTED_ROWS", 1000)
     root = tempfile.mkdtemp(prefix="study-test-")
     trip_base = base.trip_base(spark.read.parquet(f"{sf_mid}/taxi_trips.parquet"))
     errors = {r.method: r for r in study.run_study(spark, trip_base, root).collect()}
@@ -154,6 +155,8 @@ def test_study_keeps_its_steps(spark, sf_mid):
     assert errors["baseline"].first_day == dt.date(2022, 11, 8)
     for name in ("base", "scored", "fare_metrics", "class_metrics", "confusion", "forecasts"):
         assert spark.read.parquet(f"{root}/{name}").count() > 0
+    files = spark.read.parquet(f"{root}/clustered").select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"))
+    assert files.groupBy("task").count().agg(F.max("count")).first()[0] < 2500
     none = study.forecast_report(spark, spark.read.parquet(f"{root}/forecasts").limit(0)).collect()
     assert [tuple(r)[1:] for r in none] == [(0, None, None, None, None, None)] * 3
 
