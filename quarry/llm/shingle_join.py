@@ -95,6 +95,23 @@ def difference_prefix(apart: np.ndarray, size: int, lead_size: int, frequencies:
     return apart[order], n + 1 - min(least, least_of_shorter), n + 1 - least_of_shorter
 
 
+def pairs_with_same_lead(led: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``key``, ``key_2`` of sets that may be similar and aren't both linked to their common lead.
+
+    ``led`` has a row per set: ``key``, ``lead``, ``linked``, ``size``, and ``apart``, ``long`` and
+    ``short`` as ``difference_prefix`` gives them. A pair comes once for each shingle it is found by.
+    """
+    spread = led.select("key", "lead", "linked", "size", "short", F.size("apart").alias("n"),
+                        F.posexplode(F.slice("apart", F.lit(1), F.col("long"))).alias("place", "shingle"))
+    longer = spread.select("lead", "shingle", *[F.col(c).alias(f"{c}_2") for c in ("key", "linked", "size", "n", "place")])
+    # From their first common shingle on, two differences share at most the shorter rest of both. In a
+    # large group many texts lack the same shingle of the lead, but few have enough left after it.
+    return spread.where("place < short").join(longer, ["lead", "shingle"]).where(
+        "(n < n_2 or n = n_2 and key < key_2) and not (linked and linked_2) "
+        f"and 100 * least(size, size_2) >= {percent} * greatest(size, size_2) and {2 * (100 + percent)}L * least(n - place, n_2 - place_2) "
+        f">= {100 + percent}L * (n + n_2) - {100 - percent}L * (size + size_2)").select("key", "key_2")
+
+
 def count_shingles(df: DataFrame, text_col: str, words: int) -> np.ndarray:
     """How many texts hold a shingle of each cell; the table has the same size for any input."""
     def make():
@@ -212,12 +229,7 @@ def similar_documents(df: DataFrame, percent: int = 90, words: int = 3, id_col:
         "key long, lead long, linked boolean, size int, long int, short int, apart array<long>"), "led")
 
     # Classes with the same lead, unless both are linked to it.
-    spread = led.select("key", "lead", "linked", "size", "short", F.size("apart").alias("n"),
-                        F.posexplode(F.slice("apart", F.lit(1), F.col("long"))).alias("place", "shingle"))
-    longer = spread.select("lead", "shingle", *[F.col(c).alias(f"{c}_2") for c in ("key", "linked", "size", "n")])
-    alike = spread.where("place < short").join(longer, ["lead", "shingle"]).where(
-        "(n < n_2 or n = n_2 and key < key_2) and not (linked and linked_2) "
-        f"and 100 * least(size, size_2) >= {percent} * greatest(size, size_2)").select("key", "key_2").distinct()
+    alike = pairs_with_same_lead(led, percent).distinct()
     apart = led.select("key", "size", "apart")
     alike = alike.join(apart, "key").join(apart.toDF("key_2", "size_2", "apart_2"), "key_2").withColumn(
         "differ", F.size("apart") + F.size("apart_2") - 2 * F.size(F.array_intersect("apart", "apart_2"))).where(

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from quarry.llm.shingle_join import CELLS, difference_prefix, similar_documents
+from quarry.llm.shingle_join import CELLS, difference_prefix, pairs_with_same_lead, similar_documents
 
 ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
@@ -68,3 +68,34 @@ def test_similar_sets_share_the_prefixes_of_their_differences_from_a_lead():
                     met += 1
                     assert np.isin(prefixes[i][0][:prefixes[i][2]], prefixes[j][0][:prefixes[j][1]]).any()
         assert met > 100
+
+
+def test_edited_copies_of_a_lead_meet_only_if_they_can_be_similar(spark):
+    rng = np.random.default_rng(8)
+    lead = np.arange(150, dtype=np.uint64)
+    # Shingles of the lead are the most frequent ones, those of an edit stand in one text.
+    frequencies = np.ones(CELLS, np.int64)
+    frequencies[:150] = rng.integers(500, 600, 150)
+
+    def edited(places, new):
+        gone = np.concatenate([np.arange(p, p + 5) for p in places]).astype(np.uint64)
+        return np.union1d(np.setdiff1d(lead, gone), np.arange(new, new + len(gone), dtype=np.uint64))
+
+    sets = [edited(rng.integers(0, 146, rng.integers(1, 6)), 1000 + 50 * i) for i in range(600)]
+    sets[300:] = [edited(rng.permutation(29)[:5] * 5, 1000 + 50 * i) for i in range(300, 600)]
+    sets += [np.setdiff1d(s, s[-2:]) for s in sets[300:340]]
+    rows = []
+    for i, s in enumerate(sets):
+        apart, long, short = difference_prefix(np.setxor1d(s, lead), len(s), len(lead), frequencies, 80)
+        both = len(np.intersect1d(s, lead))
+        rows.append((i, -1, 100 * both >= 80 * (len(s) + 150 - both), len(s), long, short, apart.astype(np.int64).tolist()))
+    led = spark.createDataFrame(rows, "key long, lead long, linked boolean, size int, long int, short int, apart array<long>")
+    met = [tuple(sorted(r)) for r in pairs_with_same_lead(led, 80).collect()]
+    similar = set()
+    for i, x in enumerate(sets):
+        for j in range(i):
+            both = len(np.intersect1d(x, sets[j], assume_unique=True))
+            if not (rows[i][2] and rows[j][2]) and 100 * both >= 80 * (len(x) + len(sets[j]) - both):
+                similar.add((j, i))
+    assert len(similar) >= 40 and similar <= set(met)
+    assert len(set(met)) < 2 * len(similar)
