@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
 from quarry.llm import repeats
+from quarry.llm.jobs import remove_repeated_passages
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.suffix_array import common_prefixes, suffix_array
 
@@ -51,3 +53,15 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, most):
     got = sorted((str(r[0]), *r[1:4], bytes(r[4])) for r in remove_repeats(df, 100).collect())
     assert got == sorted((str(i), *r) for i, r in zip(ids, brute_force(texts, 100)))
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_documents_come_with_their_remaining_text(spark, tmp_path):
+    rng = random.Random(3)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(450))
+    # é and è share their first byte, so the repeated bytes end inside a character.
+    texts = ["one:" + passage + "é first", "two;" + passage + "è second", "short " + passage[:399], None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in remove_repeated_passages(spark, str(tmp_path)).collect()}
+    assert [got[i].text for i in range(4)] == ["one:\ufffd first", "two;\ufffd second", texts[2], ""]
+    assert [got[i].n_removed for i in range(4)] == [451, 451, 0, 0]
+    assert got[0].kept_sha256 == sha256(b"one:\xa9 first").hexdigest()
